@@ -33,8 +33,8 @@ def quarantine_feed_pages(spark: SparkSession, root: str) -> DataFrame:
 
 def _conformed(spark: SparkSession, root: str, kind: str, fields: list[str]) -> DataFrame:
     recs = feed.page_records(_parsed(spark, root, kind))
-    return recs.select("page_id", "record_index", feed.present_fields(fields).alias("present_fields"),
-                       *[feed.typed_field(f).alias(f) for f in fields])
+    return recs.selectExpr("page_id", "record_index", f"{feed.present_fields_sql(fields)} AS present_fields",
+                           *[f"{feed.typed_field_sql(f)} AS `{f}`" for f in fields])
 
 
 def conform_sold_fields(spark: SparkSession, root: str) -> DataFrame:

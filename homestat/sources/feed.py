@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from homestat import schema as S
-from homestat.functions.parsing import parse_date_text, parse_plain_number, parse_whole_number
+from homestat.functions.parsing import date_text_sql, plain_number_sql, whole_number_sql
 
 PAGE_COLUMNS = ["page_id", "query_kind", "extract_month", "page_no", "fetched_at", "http_status"]
 
@@ -80,42 +80,66 @@ def page_records(parsed: DataFrame) -> DataFrame:
                 F.col("__pair.rec").alias("__rec"), F.col("__pair.nums").alias("__nums"))
 
 
+def _lit(name: str) -> str:
+    return "'" + name.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def field_text_sql(name: str) -> str:
+    """SQL text of a record field's text as given; NULL when absent or JSON null."""
+    return f"__rec[{_lit(name)}]"
+
+
 def field_text(name: str) -> Column:
-    """A record field's text as given; NULL when absent or JSON null."""
-    return F.col("__rec")[name]
+    return F.expr(field_text_sql(name))
 
 
-def typed_field(name: str) -> Column:
-    """A record field as its declared type.
+def typed_field_sql(name: str) -> str:
+    """SQL text of a record field as its declared type.
 
     Dates follow ``parse_date_text``; numbers given as JSON numbers keep
     their value, numbers given as text follow ``parse_plain_number``;
     ``ListingKeyNumeric`` is kept only when it is a whole number.
     """
     t = S.field_type(name)
-    text = field_text(name)
+    text = field_text_sql(name)
     if isinstance(t, T.DateType):
-        return parse_date_text(text)
+        return _on_text(date_text_sql, text)
     if isinstance(t, T.DoubleType):
-        num = F.col("__nums")[name]
-        good = num.isNotNull() & ~F.isnan(num) & (F.abs(num) != F.lit(float("inf")))
-        return F.when(good, num).otherwise(parse_plain_number(text))
+        num = f"__nums.`{name}`"
+        return (f"CASE WHEN {num} IS NOT NULL AND NOT isnan({num}) AND abs({num}) != double('inf') "
+                f"THEN {num} ELSE {_on_text(plain_number_sql, text)} END")
     if isinstance(t, T.LongType):
-        num = F.col("__nums")[name]
-        whole = num.isNotNull() & ~F.isnan(num) & (num == F.floor(num)) & (F.abs(num) < F.lit(9.0e15))
-        return F.coalesce(parse_whole_number(text), F.when(whole, num.cast("long")))
+        num = f"__nums.`{name}`"
+        return (f"coalesce({_on_text(whole_number_sql, text)}, CASE WHEN {num} IS NOT NULL AND NOT isnan({num}) "
+                f"AND {num} = floor({num}) AND abs({num}) < 9.0E15 THEN CAST({num} AS BIGINT) END)")
     if isinstance(t, T.BooleanType):
-        return F.trim(text).try_cast("boolean")
+        return f"try_cast(trim({text}) AS BOOLEAN)"
     return text
 
 
+def _on_text(rule, text_sql: str) -> str:
+    """Apply a column-name text rule to an arbitrary SQL text expression."""
+    return rule("\x00").replace("`\x00`", text_sql)
+
+
+def typed_field(name: str) -> Column:
+    return F.expr(typed_field_sql(name))
+
+
+def present_fields_sql(fields: list[str]) -> str:
+    """SQL text: how many of ``fields`` the record carries, NULL or not."""
+    wanted = ", ".join(_lit(f) for f in dict.fromkeys(fields))
+    return f"CAST(size(array_intersect(array_distinct(map_keys(__rec)), array({wanted}))) AS INT)"
+
+
 def present_fields(fields: list[str]) -> Column:
-    """How many of ``fields`` the record carries, NULL or not."""
-    wanted = F.array(*[F.lit(f) for f in dict.fromkeys(fields)])
-    return F.size(F.array_intersect(F.array_distinct(F.map_keys(F.col("__rec"))), wanted)).cast("int")
+    return F.expr(present_fields_sql(fields))
 
 
 def conform(records: DataFrame, fields: list[str], keep: list[str] | None = None) -> DataFrame:
-    """Project records onto an export layout: every field typed, absent fields NULL, others dropped."""
-    lead = [F.col(c) for c in (keep or [])]
-    return records.select(*lead, *[typed_field(f).alias(f) for f in fields])
+    """Project records onto an export layout: every field typed, absent fields NULL, others dropped.
+
+    One ``selectExpr``: a single narrow projection however wide the layout.
+    """
+    return records.selectExpr(*[f"`{c}`" for c in (keep or [])],
+                              *[f"{typed_field_sql(f)} AS `{f}`" for f in fields])
