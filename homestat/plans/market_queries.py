@@ -336,3 +336,26 @@ def spatial_preview(spark: SparkSession, root: str, n: int = 5) -> DataFrame:
     return metrics.preview(stages.spatial(stages.engineer_sales(spark, root)),
                            ["ListingKey", "Latitude", "Longitude", spatial.LABEL, "Price_Momentum_Lag1",
                             "Distance_to_Coast_Miles"], KEY, n)
+
+
+# --- whole run and stage files ---------------------------------------------------------
+
+def market_analysis_run(spark: SparkSession, root: str) -> DataFrame:
+    """Run the whole analysis into a fresh folder under the shared checkpoint folder; list its outputs."""
+    from homestat.plans.market_run import run_market_analysis
+    from homestat.session import new_job_dir
+    return run_market_analysis(spark, root, new_job_dir(spark, "market-analysis"))
+
+
+STAGE_VIEW = ["ListingKey", "extract_month", "UnparsedAddress", "SubdivisionName", "City", "ClosePrice",
+              "CloseDate", "Latitude"]
+
+
+def save_and_reload_stage(spark: SparkSession, root: str) -> DataFrame:
+    """Save the cleaned sales as headed delimited text and read them back with the declared schema."""
+    from homestat.session import new_job_dir
+    from homestat.sources.stage import read_dataset, write_dataset
+    cleaned = stages.clean_sales(spark, root)
+    path = f"{new_job_dir(spark, 'cleaned-stage')}/cleaned_sales"
+    write_dataset(cleaned, path, "csv")
+    return read_dataset(spark, path, cleaned.schema, "csv").select(*STAGE_VIEW)

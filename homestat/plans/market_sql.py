@@ -229,3 +229,6 @@ COUNTY_PRICE_MOMENTUM_SQL = _PRELUDE + "SELECT * FROM county_momentum ORDER BY C
 COUNTY_MOMENTUM_JOIN_SQL = (
     _PRELUDE + "SELECT e.ListingKey, e.extract_month, e.CountyOrParish, e.YrMo, m.Price_Momentum_Lag1 "
     "FROM engineered e LEFT JOIN county_momentum m ON e.CountyOrParish = m.CountyOrParish AND e.YrMo = m.YrMo")
+
+SAVE_AND_RELOAD_STAGE_SQL = (
+    _PRELUDE + f"SELECT {_KEY}, UnparsedAddress, SubdivisionName, City, ClosePrice, CloseDate, Latitude FROM clean")
