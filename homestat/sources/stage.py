@@ -30,7 +30,9 @@ CSV_READ_OPTIONS = {
     "multiLine": "true",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
-    "nullValue": "",
+    # An unquoted empty field is NULL and a quoted one ("") is empty text: the reader hands
+    # unquoted empty fields over as this control character, which Spark then reads as NULL.
+    "nullValue": "\u0001",
     "emptyValue": "",
     "dateFormat": "yyyy-MM-dd",
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
