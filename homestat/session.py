@@ -34,5 +34,52 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 
 def new_job_dir(spark: SparkSession, name: str) -> str:
-    """A folder of its own for one run of job ``name`` under the shared checkpoint folder."""
-    return f"{checkpoint_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
+    """A new folder for one run of job ``name`` under the shared checkpoint folder, marked as the library's."""
+    return claim_folder(spark, f"{checkpoint_root(spark)}/{name}-{uuid.uuid4().hex[:12]}")
+
+
+# A folder this library created holds this marker file; readers skip names starting with '_'.
+OWNER_MARKER = "_homestat_owned"
+
+
+def _fs_path(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
+
+
+def claim_folder(spark: SparkSession, path: str) -> str:
+    """Create ``path`` if needed and mark it as made by this library."""
+    fs, p = _fs_path(spark, path)
+    fs.mkdirs(p)
+    marker = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(p, OWNER_MARKER)
+    if not fs.exists(marker):
+        fs.create(marker, True).close()
+    return path
+
+
+def owns(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` lies inside a folder this library made (the folder itself included)."""
+    fs, p = _fs_path(spark, path)
+    jvm = spark.sparkContext._jvm
+    while p is not None:
+        if fs.exists(jvm.org.apache.hadoop.fs.Path(p, OWNER_MARKER)):
+            return True
+        p = p.getParent()
+    return False
+
+
+def prepare_output(spark: SparkSession, path: str, replace: bool = False) -> None:
+    """Make sure writing to ``path`` removes nothing the library did not make.
+
+    An existing folder outside the library's own folders is only replaced
+    when the caller asks for it with ``replace``.
+    """
+    fs, p = _fs_path(spark, path)
+    if fs.exists(p) and not replace and not owns(spark, path):
+        raise FileExistsError(f"{path} exists and was not made by this library; pass replace=True to replace it")
+
+
+def finish_output(spark: SparkSession, path: str) -> None:
+    """Mark a folder just written as the library's own."""
+    claim_folder(spark, path)

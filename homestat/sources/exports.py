@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from homestat import schema as S
+from homestat.session import finish_output, prepare_output
 from homestat.sources import feed
 from homestat.sources.stage import CSV_READ_OPTIONS, CSV_WRITE_OPTIONS
 
@@ -71,12 +72,14 @@ def read_export(spark: SparkSession, path: str, kind: str, fmt: str = "csv") ->
 
 
 def write_exports(spark: SparkSession, kept: DataFrame, skipped: DataFrame, months: list[str], path: str,
-                  kind: str, fmt: str = "csv") -> ExportReport:
+                  kind: str, fmt: str = "csv", replace: bool = False) -> ExportReport:
     """Write the kept records of ``months`` to ``path``, replacing exactly those months.
 
     A month with no kept record gets an empty export, so an earlier export of
-    it never survives.
+    it never survives. An export folder the library did not make is only
+    written to with ``replace``.
     """
+    prepare_output(spark, path, replace)
     fields = LAYOUTS[kind]
     out = kept.where(F.col(S.EXTRACT_MONTH).isin(months)).select(*fields, S.EXTRACT_MONTH)
     _write(out, path, fmt)
@@ -93,20 +96,22 @@ def write_exports(spark: SparkSession, kept: DataFrame, skipped: DataFrame, mont
     skipped_out = skipped.where(F.col(S.EXTRACT_MONTH).isin(months))
     skipped_out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic") \
         .partitionBy(S.EXTRACT_MONTH).parquet(f"{path.rstrip('/')}/_skipped")
+    finish_output(spark, path)
     return ExportReport(path, counts, skipped_out)
 
 
 def export_month(spark: SparkSession, pages: DataFrame, kind: str, month: str, path: str,
-                 fmt: str = "csv") -> ExportReport:
+                 fmt: str = "csv", replace: bool = False) -> ExportReport:
     """Export one month of ``kind`` from stored pages, replacing any earlier export of it."""
     kept, skipped = month_records(pages.where(F.col(S.EXTRACT_MONTH) == F.lit(month)), kind)
-    return write_exports(spark, kept, skipped, [month], path, kind, fmt)
+    return write_exports(spark, kept, skipped, [month], path, kind, fmt, replace)
 
 
-def backfill(spark: SparkSession, pages: DataFrame, kind: str, path: str, fmt: str = "csv") -> ExportReport:
+def backfill(spark: SparkSession, pages: DataFrame, kind: str, path: str, fmt: str = "csv",
+             replace: bool = False) -> ExportReport:
     """Export every month found among the stored pages of ``kind`` in one job."""
     kind_pages = pages.where(F.col("query_kind") == F.lit(kind))
     # One row per month asked for: a small, bounded list.
     months = sorted(r[0] for r in kind_pages.select(S.EXTRACT_MONTH).distinct().collect())
     kept, skipped = month_records(kind_pages, kind)
-    return write_exports(spark, kept, skipped, months, path, kind, fmt)
+    return write_exports(spark, kept, skipped, months, path, kind, fmt, replace)

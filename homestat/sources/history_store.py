@@ -7,12 +7,16 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from homestat import schema as S
+from homestat.session import finish_output, prepare_output
 
 
-def store_history(history: DataFrame, path: str, source: str = "history") -> None:
+def store_history(history: DataFrame, path: str, source: str = "history", replace: bool = False) -> None:
     """Write a history table partitioned by ``extract_month``, tagging each row with ``source``."""
+    spark = history.sparkSession
+    prepare_output(spark, path, replace)
     history.withColumn("source", F.lit(source)).write.mode("overwrite") \
         .partitionBy(S.EXTRACT_MONTH).parquet(path)
+    finish_output(spark, path)
 
 
 def _plain_text(c, src: T.DataType):
@@ -39,17 +43,19 @@ def _as_history_columns(export: DataFrame, history_schema: T.StructType) -> Data
     return export.select(*cols)
 
 
-def refresh_month(spark: SparkSession, path: str, fresh: DataFrame, month: str) -> DataFrame:
+def refresh_month(spark: SparkSession, path: str, fresh: DataFrame, month: str, replace: bool = False) -> DataFrame:
     """Replace month ``month`` of the stored history at ``path`` with ``fresh`` rows.
 
     Only that month's partition is overwritten; rerunning gives the same
     table. The fresh rows are cast to the stored column types and tagged
     ``source = 'feed'``. Returns the stored history read back.
     """
+    prepare_output(spark, path, replace)
     stored = spark.read.parquet(path)
     sch = T.StructType([f for f in stored.schema.fields if f.name not in (S.EXTRACT_MONTH, "source")])
     rows = _as_history_columns(fresh, sch).withColumns({"source": F.lit("feed"), S.EXTRACT_MONTH: F.lit(month)})
     target = f"{path.rstrip('/')}/{S.EXTRACT_MONTH}={month}"
     # The month's partition folder is replaced as a whole; other months are never touched.
     rows.drop(S.EXTRACT_MONTH).write.mode("overwrite").parquet(target)
+    finish_output(spark, path)
     return spark.read.parquet(path)

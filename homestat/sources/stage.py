@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from homestat.session import finish_output, prepare_output
+
 CSV_WRITE_OPTIONS = {
     "header": "true",
     "escape": '"',
@@ -40,8 +42,14 @@ CSV_READ_OPTIONS = {
 }
 
 
-def write_dataset(df: DataFrame, path: str, fmt: str = "csv", partition_by: list[str] | None = None) -> None:
-    """Write ``df`` to ``path``, replacing an earlier copy."""
+def write_dataset(df: DataFrame, path: str, fmt: str = "csv", partition_by: list[str] | None = None,
+                  replace: bool = False) -> None:
+    """Write ``df`` to ``path``, replacing an earlier copy the library wrote.
+
+    A folder the library did not make is only replaced with ``replace``.
+    """
+    spark = df.sparkSession
+    prepare_output(spark, path, replace)
     w = df.write.mode("overwrite")
     if partition_by:
         w = w.partitionBy(*partition_by)
@@ -51,6 +59,7 @@ def write_dataset(df: DataFrame, path: str, fmt: str = "csv", partition_by: list
         w.parquet(path)
     else:
         raise ValueError(f"unsupported format {fmt!r}")
+    finish_output(spark, path)
 
 
 def read_dataset(spark: SparkSession, path: str, schema: T.StructType, fmt: str = "csv") -> DataFrame:

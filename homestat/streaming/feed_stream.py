@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from homestat import schema as S
+from homestat.session import claim_folder, prepare_output
 from homestat.sources import exports, feed
 
 FEED_PAGE_SCHEMA = T.StructType([
@@ -127,12 +128,16 @@ def count_pages(ledger: DataFrame) -> DataFrame:
 
 
 def start(spark: SparkSession, source_dir: str, out_dir: str, file_glob: str = "*.parquet",
-          max_files_per_trigger: int = 1, available_now: bool = True):
+          max_files_per_trigger: int = 1, available_now: bool = True, replace: bool = False):
     """Start the export stream over page files stored under ``source_dir``.
 
     With ``available_now`` the query processes every file present and stops;
     otherwise it keeps running. Progress is kept in ``<out_dir>/_checkpoint``.
+    An existing ``out_dir`` must be one the library made (an earlier run of
+    this stream) unless ``replace`` is given.
     """
+    prepare_output(spark, out_dir, replace)
+    claim_folder(spark, out_dir)
     stream = (spark.readStream.schema(FEED_PAGE_SCHEMA)
               .option("pathGlobFilter", file_glob)
               .option("maxFilesPerTrigger", max_files_per_trigger)

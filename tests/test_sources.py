@@ -92,3 +92,17 @@ def test_conform_missing_extra_and_number_forms(spark):
     assert a["ListingKeyNumeric"] == 4005000000475 and a["CloseDate"] == dt.date(2026, 2, 3)
     assert a["ViewYN"] is True and a["City"] is None
     assert b["ClosePrice"] is None and b["ListingKeyNumeric"] is None and b["LivingArea"] == 725000.0
+
+
+def test_writing_never_replaces_a_folder_the_library_did_not_make(spark, scratch):
+    import pytest
+    foreign = os.path.join(scratch, "users_folder")
+    os.makedirs(foreign)
+    _write(os.path.join(foreign, "keep.txt"), "not ours")
+    df = spark.createDataFrame([("k",)], "ListingKey string")
+    with pytest.raises(FileExistsError):
+        write_dataset(df, foreign)
+    assert os.path.exists(os.path.join(foreign, "keep.txt"))
+    write_dataset(df, foreign, replace=True)
+    write_dataset(df, foreign)
+    assert [r[0] for r in read_dataset(spark, foreign, df.schema).collect()] == ["k"]
