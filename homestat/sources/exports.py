@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from homestat import schema as S
+from homestat.functions.literals import literal_table
 from homestat.session import finish_output, prepare_output
 from homestat.sources import feed
 from homestat.sources.stage import CSV_READ_OPTIONS, CSV_WRITE_OPTIONS
@@ -87,7 +88,7 @@ def write_exports(spark: SparkSession, kept: DataFrame, skipped: DataFrame, mont
               .where(F.col(S.EXTRACT_MONTH).isin(months)).groupBy(S.EXTRACT_MONTH).count().collect()}
     empty = [m for m in months if m not in counts]
     if empty:
-        blank = spark.createDataFrame([], S.export_schema(fields))
+        blank = literal_table(spark, [], S.export_schema(fields))
         for m in empty:
             w = blank.write.mode("overwrite")
             target = f"{path.rstrip('/')}/{S.EXTRACT_MONTH}={m}"

@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from homestat import schema as S
+from homestat.functions.literals import literal_table
 from homestat.session import claim_folder, prepare_output
 from homestat.sources import exports, feed
 
@@ -158,7 +159,7 @@ def export_view(spark: SparkSession, out_dir: str, kind: str) -> DataFrame:
            .add(S.EXTRACT_MONTH, "string").add("batch_id", "long"))
     path = f"{out_dir}/{kind}/records"
     if not _exists(spark, path):
-        return spark.createDataFrame([], sch)
+        return literal_table(spark, [], sch)
     recs = spark.read.schema(sch).parquet(path)
     latest = latest_versions(read_ledger(spark, out_dir)).select("page_id", "fetched_at", "batch_id")
     return recs.join(latest, ["page_id", "fetched_at", "batch_id"], "left_semi")
