@@ -13,8 +13,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from homestat import schema as S
+from homestat.functions import round2
 from homestat.operators import filters, metrics, outliers, quality, rates, reports, spatial
 from homestat.plans import stages
+from homestat.plans.market_run import run_market_analysis
+from homestat.session import new_job_dir
+from homestat.sources.stage import read_dataset, write_dataset
 from homestat.sources.tables import read_table
 
 KEY = ["ListingKey", "extract_month"]
@@ -203,7 +207,6 @@ def sample_county_summaries(spark: SparkSession, root: str, n: int = 5, seed: in
 
 def monthly_rate_price_panel(spark: SparkSession, root: str) -> DataFrame:
     """Clean-sale volume and price level per month beside the month's mean rate."""
-    from homestat.functions import round2
     eng = stages.engineer_sales(spark, root)
     per_month = (eng.where(F.col("YrMo").isNotNull()).groupBy("YrMo")
                  .agg(F.count(F.lit(1)).alias("sales"), round2(F.avg("ClosePrice")).alias("ClosePrice"),
@@ -342,8 +345,6 @@ def spatial_preview(spark: SparkSession, root: str, n: int = 5) -> DataFrame:
 
 def market_analysis_run(spark: SparkSession, root: str) -> DataFrame:
     """Run the whole analysis into a fresh folder under the shared checkpoint folder; list its outputs."""
-    from homestat.plans.market_run import run_market_analysis
-    from homestat.session import new_job_dir
     return run_market_analysis(spark, root, new_job_dir(spark, "market-analysis"))
 
 
@@ -353,9 +354,36 @@ STAGE_VIEW = ["ListingKey", "extract_month", "UnparsedAddress", "SubdivisionName
 
 def save_and_reload_stage(spark: SparkSession, root: str) -> DataFrame:
     """Save the cleaned sales as headed delimited text and read them back with the declared schema."""
-    from homestat.session import new_job_dir
-    from homestat.sources.stage import read_dataset, write_dataset
     cleaned = stages.clean_sales(spark, root)
     path = f"{new_job_dir(spark, 'cleaned-stage')}/cleaned_sales"
     write_dataset(cleaned, path, "csv")
     return read_dataset(spark, path, cleaned.schema, "csv").select(*STAGE_VIEW)
+
+
+# --- listings to sales -----------------------------------------------------------------
+
+def first_closes(sold: DataFrame) -> DataFrame:
+    """The earliest close date of every listing key with a closed sale: one row per key."""
+    return (sold.where((F.col("MlsStatus") == F.lit("Closed")) & F.col("CloseDate").isNotNull())
+            .groupBy("ListingKey").agg(F.min("CloseDate").alias("first_close")))
+
+
+def listing_sale_outcomes(spark: SparkSession, root: str) -> DataFrame:
+    """New residential listings per county and listing month, how many later closed, and how fast.
+
+    A listing counts as sold when its key has a closed sale on or after its
+    listing date. The sold history is reduced to one row per key before the
+    join, so the join moves one small row per key; adaptive execution picks
+    the join strategy and splits a key that holds a large share of rows.
+    """
+    listings = stages.enrich_listings(spark, root).where(
+        F.col("CountyOrParish").isNotNull() & F.col("year_month").isNotNull())
+    closes = first_closes(stages.sold_history(spark, root))
+    joined = listings.join(closes, "ListingKey", "left")
+    sold = F.col("first_close").isNotNull() & (F.col("first_close") >= F.col("ListingContractDate"))
+    days = F.when(sold, F.datediff("first_close", "ListingContractDate"))
+    out = joined.groupBy("CountyOrParish", "year_month").agg(
+        F.count(F.lit(1)).alias("listings"), F.count_if(sold).alias("sold"), F.avg(days).alias("days"))
+    return out.select("CountyOrParish", "year_month", "listings", "sold",
+                      round2(F.col("sold") / F.col("listings") * F.lit(100.0)).alias("sale_rate"),
+                      round2(F.col("days")).alias("mean_days_to_close"))
