@@ -387,3 +387,32 @@ def listing_sale_outcomes(spark: SparkSession, root: str) -> DataFrame:
     return out.select("CountyOrParish", "year_month", "listings", "sold",
                       round2(F.col("sold") / F.col("listings") * F.lit(100.0)).alias("sale_rate"),
                       round2(F.col("days")).alias("mean_days_to_close"))
+
+
+# Upper edges, in miles, of the distance-to-coast bands; the last band is open-ended.
+COAST_BAND_EDGES = [5.0, 10.0, 25.0, 50.0, 100.0]
+
+
+def coast_distance_bands(spark: SparkSession, root: str) -> DataFrame:
+    """Clean-sale volume and price level by band of distance to the coast.
+
+    Bands are ``[0, 5)``, ``[5, 10)``, ``[10, 25)``, ``[25, 50)``, ``[50, 100)``
+    and ``100+`` miles of the rounded distance; rows without coordinates are
+    left out. One narrow projection and one partially aggregated group-by.
+    """
+    eng = spatial.add_distance_to_coast(stages.engineer_sales(spark, root))
+    d = F.col("Distance_to_Coast_Miles")
+    band = F.lit(f"{int(COAST_BAND_EDGES[-1])}+")
+    lower = 0.0
+    cases = []
+    for edge in COAST_BAND_EDGES:
+        cases.append((d < F.lit(edge), F.lit(f"{int(lower)}-{int(edge)}")))
+        lower = edge
+    expr = None
+    for cond, label in cases:
+        expr = F.when(cond, label) if expr is None else expr.when(cond, label)
+    banded = eng.where(d.isNotNull()).withColumn("distance_band", expr.otherwise(band))
+    return banded.groupBy("distance_band").agg(
+        F.count(F.lit(1)).alias("sales"), round2(F.avg("ClosePrice")).alias("ClosePrice"),
+        round2(F.avg("Price_Per_SqFt")).alias("Price_Per_SqFt"),
+        round2(F.avg("Listing_to_Contract_Days")).alias("Listing_to_Contract_Days"))

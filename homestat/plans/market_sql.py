@@ -244,3 +244,17 @@ LISTING_SALE_OUTCOMES_SQL = (
     + _round2("count(*) FILTER (WHERE is_sold) / count(*) * 100") + " AS sale_rate, "
     + _round2("avg(CASE WHEN is_sold THEN CAST(first_close - ListingContractDate AS INTEGER) END)")
     + " AS mean_days_to_close FROM j GROUP BY 1, 2")
+
+COAST_DISTANCE_BANDS_SQL = (
+    _PRELUDE + ", d AS (SELECT *, " + _round2(
+        "least(" + ", ".join(
+            f"2 * asin(sqrt(CASE WHEN a{i} > 1 THEN 1 ELSE a{i} END)) * 3956" for i in range(len(_ANCHORS))) + ")")
+    + " AS dist FROM (SELECT *, " + ", ".join(
+        f"pow(sin((radians({a}) - radians(Latitude)) / 2), 2) + cos(radians(Latitude)) * cos(radians({a})) "
+        f"* pow(sin((radians({o}) - radians(Longitude)) / 2), 2) AS a{i}" for i, (a, o) in enumerate(_ANCHORS))
+    + " FROM engineered WHERE Latitude IS NOT NULL AND Longitude IS NOT NULL) x) "
+    "SELECT CASE WHEN dist < 5 THEN '0-5' WHEN dist < 10 THEN '5-10' WHEN dist < 25 THEN '10-25' "
+    "WHEN dist < 50 THEN '25-50' WHEN dist < 100 THEN '50-100' ELSE '100+' END AS distance_band, "
+    "CAST(count(*) AS BIGINT) AS sales, " + _round2("avg(ClosePrice)") + " AS ClosePrice, "
+    + _round2("avg(Price_Per_SqFt)") + " AS Price_Per_SqFt, " + _round2("avg(Listing_to_Contract_Days)")
+    + " AS Listing_to_Contract_Days FROM d GROUP BY 1")
