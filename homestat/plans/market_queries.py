@@ -147,14 +147,17 @@ def quality_flags(spark: SparkSession, root: str) -> DataFrame:
 
 
 def invalid_numeric_flags(spark: SparkSession, root: str) -> DataFrame:
+    """Enriched sales flagged for a non-positive price or area, or negative days, bedrooms or bathrooms."""
     return quality.flag_invalid_numerics(stages.enrich_sales(spark, root)).select(*KEY, *quality.NUMERIC_FLAGS)
 
 
 def timeline_flags(spark: SparkSession, root: str) -> DataFrame:
+    """Enriched sales flagged for listing, purchase-contract and close dates out of order."""
     return quality.flag_timeline(stages.enrich_sales(spark, root)).select(*KEY, *quality.TIMELINE_FLAGS)
 
 
 def coordinate_flags(spark: SparkSession, root: str) -> DataFrame:
+    """Enriched sales flagged for missing, zero, positive-longitude or out-of-state coordinates."""
     return quality.flag_coordinates(stages.enrich_sales(spark, root)).select(*KEY, *quality.COORDINATE_FLAGS)
 
 
@@ -233,10 +236,12 @@ def approx_iqr_fences(spark: SparkSession, root: str, k: float = 1.5) -> DataFra
 
 
 def column_medians(spark: SparkSession, root: str) -> DataFrame:
+    """Exact medians of price, living area and days on market over the engineered sales."""
     return outliers.column_medians(stages.engineer_sales(spark, root))
 
 
 def approx_column_medians(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate medians of price, living area and days on market, from a fixed-size sketch."""
     return outliers.column_medians(stages.engineer_sales(spark, root), approx=True)
 
 
@@ -256,19 +261,23 @@ def outlier_filtered_sales(spark: SparkSession, root: str) -> DataFrame:
 
 
 def outlier_flag_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Engineered sales flagged as outliers in each screened column."""
     return reports.flag_counts(stages.flagged_sales(stages.engineer_sales(spark, root)), OUTLIER_FLAGS)
 
 
 def outlier_row_report(spark: SparkSession, root: str) -> DataFrame:
+    """Rows before and after outlier removal, removed, and percent removed."""
     flagged = stages.flagged_sales(stages.engineer_sales(spark, root))
     return reports.row_count_report(flagged, ~quality.any_true(OUTLIER_FLAGS))
 
 
 def median_shift_report(spark: SparkSession, root: str) -> DataFrame:
+    """Exact medians before and after outlier removal, with the percent change."""
     return outliers.median_shift_report(stages.flagged_sales(stages.engineer_sales(spark, root)))
 
 
 def approx_median_shift_report(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate medians before and after approximate outlier removal, with the percent change."""
     flagged = stages.flagged_sales(stages.engineer_sales(spark, root), approx=True)
     return outliers.median_shift_report(flagged, approx=True, with_label=False)
 
@@ -288,15 +297,18 @@ def coast_distance(spark: SparkSession, root: str) -> DataFrame:
 
 
 def county_monthly_price(spark: SparkSession, root: str) -> DataFrame:
+    """Mean price per square foot of engineered sales per county and month."""
     return spatial.area_monthly_price(stages.engineer_sales(spark, root), "CountyOrParish")
 
 
 def county_price_momentum(spark: SparkSession, root: str) -> DataFrame:
+    """Each county's previous observed month price level beside the current one, sorted."""
     panel = spatial.area_monthly_price(stages.engineer_sales(spark, root), "CountyOrParish")
     return spatial.sort_panel(spatial.price_momentum(panel, "CountyOrParish"), "CountyOrParish")
 
 
 def county_momentum_join(spark: SparkSession, root: str) -> DataFrame:
+    """Each engineered sale with its county's previous observed month price level."""
     eng = stages.engineer_sales(spark, root)
     momentum = spatial.price_momentum(spatial.area_monthly_price(eng, "CountyOrParish"), "CountyOrParish")
     return spatial.attach_momentum(eng, momentum, "CountyOrParish") \

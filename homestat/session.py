@@ -83,3 +83,24 @@ def prepare_output(spark: SparkSession, path: str, replace: bool = False) -> Non
 def finish_output(spark: SparkSession, path: str) -> None:
     """Mark a folder just written as the library's own."""
     claim_folder(spark, path)
+
+
+def recommended_settings(input_bytes: int, total_cores: int, target_partition_bytes: int = 256 << 20) -> dict:
+    """Session settings sized for reading ``input_bytes`` on ``total_cores`` executor cores.
+
+    Shuffle partitions start at about one per 256 MB of input (at least two
+    per core) and adaptive execution coalesces the small ones and splits
+    skewed ones at run time; scans read 256 MB splits. The library never
+    changes session settings itself; apply these when building the session.
+    """
+    partitions = max(2 * total_cores, -(-input_bytes // target_partition_bytes))
+    return {
+        "spark.sql.adaptive.enabled": "true",
+        "spark.sql.adaptive.coalescePartitions.enabled": "true",
+        "spark.sql.adaptive.skewJoin.enabled": "true",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(128 << 20),
+        "spark.sql.shuffle.partitions": str(partitions),
+        "spark.sql.files.maxPartitionBytes": str(target_partition_bytes),
+        "spark.sql.autoBroadcastJoinThreshold": str(64 << 20),
+        "spark.sql.session.timeZone": "UTC",
+    }
