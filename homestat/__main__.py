@@ -34,9 +34,12 @@ def main(argv: list[str] | None = None) -> None:
     s.add_argument("out")
     s.add_argument("--glob", default="*.parquet")
     s.add_argument("--continuous", action="store_true", help="keep running instead of stopping when caught up")
+    parser.add_argument("--ui", action="store_true", help="serve the Spark web UI while the job runs")
     args = parser.parse_args(argv)
 
-    spark = SparkSession.builder.appName(f"homestat-{args.command}").getOrCreate()
+    spark = (SparkSession.builder.appName(f"homestat-{args.command}")
+             .config("spark.ui.enabled", "true" if args.ui else "false")
+             .getOrCreate())
     if args.command == "analyze":
         from homestat.plans.market_run import run_market_analysis
         run_market_analysis(spark, args.tables, args.out, fmt=args.format).show(truncate=False)
