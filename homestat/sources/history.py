@@ -128,7 +128,11 @@ def read_monthly_csv(spark: SparkSession, pattern: str, fields: list[str] | None
         raise FileNotFoundError(pattern)
     groups: dict[tuple[str, ...], list[str]] = {}
     for f in files:
-        groups.setdefault(tuple(_header(spark, f)), []).append(f)
+        header = tuple(_header(spark, f))
+        if header:
+            groups.setdefault(header, []).append(f)
+    if not groups:
+        raise ValueError(f"no file matching {pattern} has a header")
     frames = []
     for header, paths in groups.items():
         positional = [f"_c{i}" for i in range(len(header))]
@@ -144,3 +148,26 @@ def read_monthly_csv(spark: SparkSession, pattern: str, fields: list[str] | None
         missing = [f for f in fields if f not in out.columns]
         out = out.select(*out.columns, *[F.lit(None).cast("string").alias(f) for f in missing])
     return out
+
+
+# The export month in a file path: an ``extract_month=yyyy-MM`` folder, or ``yyyyMM`` ending the file name.
+_MONTH_FOLDER = r"extract_month=(\d{4}-\d{2})"
+_MONTH_SUFFIX = r"(\d{4})(\d{2})\.csv$"
+
+
+def load_csv_history(spark: SparkSession, pattern: str, fields: list[str]) -> DataFrame:
+    """Read headed monthly CSV exports as one typed history.
+
+    Files are aligned by header name (``read_monthly_csv``) and cast to the
+    declared types (``type_history``). When the files carry no
+    ``extract_month`` column, it is taken from the path: an
+    ``extract_month=yyyy-MM`` folder, or a file name ending in ``yyyyMM.csv``.
+    """
+    raw = read_monthly_csv(spark, pattern, fields)
+    if S.EXTRACT_MONTH not in raw.columns:
+        src = F.col("source_file")
+        folder = F.regexp_extract(src, _MONTH_FOLDER, 1)
+        suffix = F.concat_ws("-", F.regexp_extract(src, _MONTH_SUFFIX, 1), F.regexp_extract(src, _MONTH_SUFFIX, 2))
+        month = F.when(folder != "", folder).when(suffix != "-", suffix)
+        raw = raw.withColumn(S.EXTRACT_MONTH, month)
+    return type_history(raw, fields)

@@ -63,6 +63,11 @@ def test_backfill_writes_every_month_once_and_empty_months(spark, scratch):
     assert rep.rows_per_month == {"2026-01": 0, "2026-02": 4, "2026-03": 2}
     assert [(r["page_id"], r["reason"]) for r in rep.skipped.collect()] == [(4, "http_status")]
     assert {"extract_month=2026-01", "extract_month=2026-02", "extract_month=2026-03"} <= set(os.listdir(path))
+    # The written exports load back as a typed history, months taken from the folders.
+    from homestat import schema as S
+    from homestat.sources.history import load_csv_history
+    history = load_csv_history(spark, os.path.join(path, "extract_month=*", "*.csv"), S.SOLD_FIELDS)
+    assert _keys(history) == sorted(EXPECTED)
 
 
 def test_refresh_replaces_only_its_month_and_is_idempotent(spark, scratch):

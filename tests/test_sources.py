@@ -106,3 +106,14 @@ def test_writing_never_replaces_a_folder_the_library_did_not_make(spark, scratch
     write_dataset(df, foreign, replace=True)
     write_dataset(df, foreign)
     assert [r[0] for r in read_dataset(spark, foreign, df.schema).collect()] == ["k"]
+
+
+def test_csv_history_takes_the_month_from_the_file_name(spark, scratch):
+    from homestat.sources.history import load_csv_history
+    # Made-up monthly export files named by month, with reordered headers.
+    _write(os.path.join(scratch, "Sold202602.csv"), "ListingKey,ClosePrice,CloseDate\nk1,725000,2026-02-03\n")
+    _write(os.path.join(scratch, "Sold202603.csv"), "CloseDate,ListingKey,ClosePrice\n2026-03-09,k2,N/A\n")
+    df = load_csv_history(spark, os.path.join(scratch, "Sold*.csv"), S.SOLD_FIELDS)
+    got = sorted((r["ListingKey"], r["extract_month"], r["ClosePrice"], r["CloseDate"]) for r in df.collect())
+    assert got == [("k1", "2026-02", 725000.0, dt.date(2026, 2, 3)), ("k2", "2026-03", None, dt.date(2026, 3, 9))]
+    assert set(S.SOLD_FIELDS) <= set(df.columns) and dict(df.dtypes)["ViewYN"] == "boolean"
