@@ -105,10 +105,18 @@ def _list_files(spark: SparkSession, pattern: str) -> list[str]:
 
 
 def _header(spark: SparkSession, path: str) -> list[str]:
-    first = spark.read.text(path).limit(1).collect()
-    if not first:
+    """The header of one CSV file: only its first line is read, through the file system API."""
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    stream = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).open(p)
+    try:
+        reader = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(stream, "UTF-8"))
+        line = reader.readLine()
+    finally:
+        stream.close()
+    if not line:
         return []
-    return next(csv.reader(io.StringIO(first[0][0])))
+    return next(csv.reader(io.StringIO(line.lstrip("\ufeff"))))
 
 
 CSV_READ_OPTIONS = {"header": "true", "escape": '"', "multiLine": "true", "mode": "FAILFAST"}
