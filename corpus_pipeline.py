@@ -17,14 +17,15 @@ from homestat.llm.benchmark_overlap import find_overlaps
 from homestat.llm.bpe import TOKENIZER_FILE, encode_texts
 from homestat.llm.exact_dedup import find_exact_copies
 from homestat.llm.near_duplicates import link_documents
-from homestat.llm.tables import read_table, stored
+from homestat.llm.tables import may_be_in, read_table, stored
 from homestat.llm.toxicity import learn_from_tables, score_toxicity
 
 
 def without(docs: DataFrame, ids: DataFrame) -> DataFrame:
     """``docs`` except the rows whose doc_id is in ``ids`` (doc_id); a NULL doc_id matches a NULL one."""
     gone = stored(ids.select(F.col("doc_id").alias("gone_id")).distinct(), "dropped-documents")
-    return docs.join(gone, F.col("doc_id").eqNullSafe(F.col("gone_id")), "left_anti")
+    doubtful = may_be_in(docs["doc_id"], gone, "gone_id")
+    return docs.where(~doubtful).unionByName(docs.where(doubtful).join(gone, F.col("doc_id").eqNullSafe(F.col("gone_id")), "left_anti"))
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -44,10 +45,11 @@ def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
         some = some.select(F.col("doc_id").alias("its_id"), F.col("text_sha256").alias("its_sha"))
         return rows.join(some, rows["doc_id"].eqNullSafe(F.col("its_id")) & (sha == F.col("its_sha")), how)
 
-    kept = matching(dropped, "left_anti", docs)
-    if repeated.isEmpty():
-        return kept
-    return matching(repeated, "left_anti", kept).unionByName(matching(repeated, "left_semi", kept).dropDuplicates(["doc_id", "text"]))
+    doubtful = may_be_in(docs["doc_id"], dropped.select("doc_id").unionByName(repeated.select("doc_id")), "doc_id")
+    kept = matching(dropped, "left_anti", docs.where(doubtful))
+    if not repeated.isEmpty():
+        kept = matching(repeated, "left_anti", kept).unionByName(matching(repeated, "left_semi", kept).dropDuplicates(["doc_id", "text"]))
+    return docs.where(~doubtful).unionByName(kept)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

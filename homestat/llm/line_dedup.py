@@ -21,7 +21,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from homestat.llm.tables import read_table, stored
+from homestat.llm.tables import may_be_in, read_table, stored
 
 MIN_BLOCK_WORDS = 20
 
@@ -128,9 +128,12 @@ def remove_repeated_lines(docs: DataFrame, min_words: int = MIN_BLOCK_WORDS) ->
             return "\n".join(x for i, x in enumerate(t.split("\n")) if i not in gone)
         return pd.Series([None if t is None else rest(t, c) for t, c in zip(text, cut)], dtype=object)
 
-    joined = keyed.join(stored(cuts, "repeated-lines"), "doc", "left")
+    cuts = stored(cuts, "repeated-lines")
+    touched = may_be_in(F.col("doc_id"), cuts.select("doc.doc_id"), "doc_id")
     edited = without(F.when(F.col("cut").isNotNull(), F.col("text")), "cut")
-    return joined.select("doc_id", F.coalesce(edited, "text").alias("text"), F.coalesce(F.size("cut"), F.lit(0)).alias("lines_removed"))
+    changed = keyed.where(touched).join(cuts, "doc", "left").select(
+        "doc_id", F.coalesce(edited, "text").alias("text"), F.coalesce(F.size("cut"), F.lit(0)).alias("lines_removed"))
+    return keyed.where(~touched).select("doc_id", "text", F.lit(0).alias("lines_removed")).unionByName(changed)
 
 
 def documents_without_repeats(spark: SparkSession, root: str) -> DataFrame:

@@ -32,6 +32,7 @@ MIN_SIMILARITY = 0.8
 TARGET_RECALL = 0.999
 ROWS_PER_BAND = 5
 BLOCK_NGRAMS = 1_000_000  # n-grams compared at once; more are split over tasks
+FILTER_BITS = 1 << 25  # size of the filter that picks documents to read again; a full filter lets more through, never fewer
 
 
 def bands_for_recall(similarity: float, rows: int, recall: float) -> int:
@@ -57,6 +58,15 @@ def set_id(grams: np.ndarray) -> bytes:
     return hashlib.blake2b(grams.tobytes(), digest_size=16).digest()
 
 
+def id_filter(ids: DataFrame, bits: int = FILTER_BITS) -> np.ndarray:
+    """A bit array of fixed size with the bit of every row's ``bit`` number set."""
+    words = ids.groupBy(F.floor(F.col("bit") / 64).alias("word")).agg(
+        F.expr("bit_or(shiftleft(1L, CAST(bit % 64 AS int)))").alias("value")).toPandas()
+    out = np.zeros(bits // 64, np.int64)
+    out[words["word"].to_numpy(np.int64)] = words["value"].to_numpy(np.int64)
+    return out
+
+
 def compare_block(block: pd.DataFrame, similarity: float) -> pd.DataFrame:
     """Links among the classes of one block of a band: per class their number (counting copies) and the component's smallest id."""
     ids, copies, band = block["set_id"].tolist(), block["copies"].to_numpy(), int(block["band"].iloc[0])
@@ -117,7 +127,8 @@ def link_documents(docs: DataFrame, n: int = NGRAM_WORDS, similarity: float = MI
 
     def gather(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            sets = [ngram_set(t, n) for t in batch["text"]]
+            bit = batch["bit"].to_numpy(np.int64)
+            sets = [ngram_set(t, n) for t in batch["text"][wanted.value[bit // 64] >> (bit % 64) & 1 == 1]]
             yield pd.DataFrame({"set_id": [set_id(s) for s in sets], "grams": [s.tobytes() for s in sets]})
 
     signed = stored(docs.select("doc_id", "text").mapInPandas(
@@ -137,9 +148,11 @@ def link_documents(docs: DataFrame, n: int = NGRAM_WORDS, similarity: float = MI
     new = members.groupBy("band", "value").agg(same.alias("seen")).where("NOT seen").drop("seen")
     members = stored(members.join(new, ["band", "value"]), "band-members")
 
-    wanted = members.select("first_id").distinct()
-    texts = docs.select("doc_id", "text").join(wanted, F.col("doc_id").eqNullSafe(F.col("first_id")), "left_semi")
-    grams = texts.mapInPandas(gather, "set_id binary, grams binary").dropDuplicates(["set_id"])
+    # Only the few documents that meet others are needed in full. A filter picks them while reading, so no text is shuffled.
+    bit = F.pmod(F.xxhash64("doc_id"), F.lit(FILTER_BITS)).alias("bit")
+    wanted = docs.sparkSession.sparkContext.broadcast(id_filter(members.select(F.col("first_id").alias("doc_id")).select(bit).distinct()))
+    grams = docs.select("text", bit).mapInPandas(gather, "set_id binary, grams binary")
+    grams = grams.join(members.select("set_id").distinct(), "set_id", "left_semi").dropDuplicates(["set_id"])
     parts = F.ceil(F.col("total") / block_ngrams).cast("int")
     dealt = (members.withColumn("parts", parts).withColumn("part", F.pmod(F.xxhash64("set_id"), F.col("parts")).cast("int"))
              .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))

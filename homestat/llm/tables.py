@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from homestat.session import new_job_dir
 
@@ -21,3 +22,21 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     path = f"{new_job_dir(df.sparkSession, name)}/rows"
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+FILTER_BITS = 1 << 20
+
+
+def may_be_in(value: Column, table: DataFrame, column: str) -> Column:
+    """True for every value that ``column`` of ``table`` has, and for few others.
+
+    Lets a query set most rows of a wide table aside before joining it with a
+    few keys, so that their texts are not shuffled. The filter has a fixed
+    size: the more keys it holds, the more rows pass, but none is missed.
+    """
+    bit = F.pmod(F.xxhash64(F.col(column)), F.lit(FILTER_BITS))
+    words = dict(table.select(bit.alias("bit")).groupBy(F.floor(F.col("bit") / 64)).agg(
+        F.expr("bit_or(shiftleft(1L, CAST(bit % 64 AS int)))")).collect())
+    array = F.from_json(F.lit(str([words.get(i, 0) for i in range(FILTER_BITS // 64)])), "array<bigint>")
+    mine = F.pmod(F.xxhash64(value), F.lit(FILTER_BITS))
+    return F.call_function("getbit", F.element_at(array, (F.floor(mine / 64) + 1).cast("int")), (mine % 64).cast("int")) == 1

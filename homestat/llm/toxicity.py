@@ -106,10 +106,12 @@ def choose_terms(toxic: list[set[str]]) -> list[str]:
     return chosen
 
 
-def learn_examples(labelled: DataFrame, max_examples: int = MAX_EXAMPLES) -> Examples:
-    """Choose terms and build the index from ``labelled`` (doc_id, text, toxic 0/1), one example per distinct text."""
-    sample = labelled.where("toxic IS NOT NULL").select("doc_id", "text", "toxic").dropDuplicates(["text"])
-    sample = stored(sample.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_examples), "labelled-examples")
+def learn_examples(docs: DataFrame, labels: DataFrame, max_examples: int = MAX_EXAMPLES) -> Examples:
+    """Choose terms and build the index from ``docs`` (doc_id, text) with ``labels`` (doc_id, toxic 0/1), one example per distinct text."""
+    chosen = labels.where("toxic IS NOT NULL").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
+    chosen = chosen.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_examples)
+    sample = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")  # at most max_examples small rows
+    sample = stored(sample.dropDuplicates(["text"]), "labelled-examples")
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -183,8 +185,7 @@ def held_out(doc_id: Column) -> Column:
 
 def learn_from_tables(docs: DataFrame, labels: DataFrame) -> Examples:
     """Examples from the labelled documents that are not held out."""
-    labels = labels.where(~held_out(F.col("doc_id"))).groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
-    return learn_examples(docs.select("doc_id", "text").join(labels, "doc_id"))
+    return learn_examples(docs, labels.where(~held_out(F.col("doc_id"))))
 
 
 def document_toxicity(spark: SparkSession, root: str) -> DataFrame:
