@@ -12,13 +12,13 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # An ISO calendar date, optionally followed by 'T' and a time of day with an optional zone.
-DATE_TEXT_PATTERN = r"^\d{4}-\d{2}-\d{2}(T\d{2}:\d{2}(:\d{2}(\.\d+)?)?(Z|[+-]\d{2}(:?\d{2})?)?)?$"
+DATE_TEXT_PATTERN = r"^\d{4}-\d{2}-\d{2}(T\d{2}:\d{2}(:\d{2}(\.\d+)?)?(Z|[+-]\d{2}(:?\d{2})?)?)?\z"
 
 # Optional sign, digits, optional point followed by digits.
-PLAIN_NUMBER_PATTERN = r"^[+-]?\d+(\.\d+)?$"
+PLAIN_NUMBER_PATTERN = r"^[+-]?\d+(\.\d+)?\z"
 
 # Optional sign and digits only.
-WHOLE_NUMBER_PATTERN = r"^[+-]?\d+$"
+WHOLE_NUMBER_PATTERN = r"^[+-]?\d+\z"
 
 
 def _text(col: Column | str) -> Column:

@@ -374,10 +374,10 @@ def save_and_reload_stage(spark: SparkSession, root: str) -> DataFrame:
 
 # --- listings to sales -----------------------------------------------------------------
 
-def first_closes(sold: DataFrame) -> DataFrame:
-    """The earliest close date of every listing key with a closed sale: one row per key."""
+def close_dates(sold: DataFrame) -> DataFrame:
+    """The distinct close dates of every listing key with a closed sale: one row per key."""
     return (sold.where((F.col("MlsStatus") == F.lit("Closed")) & F.col("CloseDate").isNotNull())
-            .groupBy("ListingKey").agg(F.min("CloseDate").alias("first_close")))
+            .groupBy("ListingKey").agg(F.collect_set("CloseDate").alias("closes")))
 
 
 def listing_sale_outcomes(spark: SparkSession, root: str) -> DataFrame:
@@ -390,9 +390,10 @@ def listing_sale_outcomes(spark: SparkSession, root: str) -> DataFrame:
     """
     listings = stages.enrich_listings(spark, root).where(
         F.col("CountyOrParish").isNotNull() & F.col("year_month").isNotNull())
-    closes = first_closes(stages.sold_history(spark, root))
-    joined = listings.join(closes, "ListingKey", "left")
-    sold = F.col("first_close").isNotNull() & (F.col("first_close") >= F.col("ListingContractDate"))
+    closes = close_dates(stages.sold_history(spark, root))
+    first_close = F.array_min(F.filter("closes", lambda d: d >= F.col("ListingContractDate")))
+    joined = listings.join(closes, "ListingKey", "left").withColumn("first_close", first_close)
+    sold = F.col("first_close").isNotNull()
     days = F.when(sold, F.datediff("first_close", "ListingContractDate"))
     out = joined.groupBy("CountyOrParish", "year_month").agg(
         F.count(F.lit(1)).alias("listings"), F.count_if(sold).alias("sold"), F.avg(days).alias("days"))

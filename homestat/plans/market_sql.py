@@ -234,11 +234,11 @@ SAVE_AND_RELOAD_STAGE_SQL = (
     _PRELUDE + f"SELECT {_KEY}, UnparsedAddress, SubdivisionName, City, ClosePrice, CloseDate, Latitude FROM clean")
 
 LISTING_SALE_OUTCOMES_SQL = (
-    _PRELUDE + ", closes AS (SELECT ListingKey, min(CloseDate) AS first_close FROM (" + TYPED_SOLD_HISTORY_SQL
-    + ") h WHERE MlsStatus = 'Closed' AND CloseDate IS NOT NULL GROUP BY ListingKey), "
-    "j AS (SELECT l.*, c.first_close, coalesce(c.first_close >= l.ListingContractDate, false) AS is_sold "
-    "FROM enriched_listings l LEFT JOIN closes c ON l.ListingKey = c.ListingKey "
-    "WHERE l.CountyOrParish IS NOT NULL AND l.year_month IS NOT NULL) "
+    _PRELUDE + ", closes AS (SELECT DISTINCT ListingKey, CloseDate FROM (" + TYPED_SOLD_HISTORY_SQL
+    + ") h WHERE MlsStatus = 'Closed' AND CloseDate IS NOT NULL), "
+    "j AS (SELECT *, first_close IS NOT NULL AS is_sold FROM (SELECT l.*, (SELECT min(c.CloseDate) FROM closes c "
+    "WHERE c.ListingKey = l.ListingKey AND c.CloseDate >= l.ListingContractDate) AS first_close "
+    "FROM enriched_listings l WHERE l.CountyOrParish IS NOT NULL AND l.year_month IS NOT NULL) y) "
     "SELECT CountyOrParish, year_month, CAST(count(*) AS BIGINT) AS listings, "
     "CAST(count(*) FILTER (WHERE is_sold) AS BIGINT) AS sold, "
     + _round2("count(*) FILTER (WHERE is_sold) / count(*) * 100") + " AS sale_rate, "

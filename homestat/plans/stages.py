@@ -72,7 +72,7 @@ def filtered_sales(flagged: DataFrame) -> DataFrame:
 
 
 def spatial(engineered: DataFrame, k: int = 500, seed: int = 42, n_init: int = 10,
-            max_iter: int = 100) -> DataFrame:
+            max_iter: int = 10_000) -> DataFrame:
     """Micro-neighbourhood, its previous-month price level, and distance to the coast."""
     labelled = add_micro_neighborhoods(engineered, k=k, seed=seed, n_init=n_init, max_iter=max_iter)
     momentum = price_momentum(area_monthly_price(labelled, "Micro_Neighborhood_ID"), "Micro_Neighborhood_ID")

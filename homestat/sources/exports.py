@@ -97,6 +97,10 @@ def write_exports(spark: SparkSession, kept: DataFrame, skipped: DataFrame, mont
     skipped_out = skipped.where(F.col(S.EXTRACT_MONTH).isin(months))
     skipped_out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic") \
         .partitionBy(S.EXTRACT_MONTH).parquet(f"{path.rstrip('/')}/_skipped")
+    listed = {r[0] for r in skipped_out.select(S.EXTRACT_MONTH).distinct().collect()}
+    none = literal_table(spark, [], skipped_out.drop(S.EXTRACT_MONTH).schema)
+    for m in set(months) - listed:  # a repaired month must not keep its earlier list
+        none.write.mode("overwrite").parquet(f"{path.rstrip('/')}/_skipped/{S.EXTRACT_MONTH}={m}")
     finish_output(spark, path)
     return ExportReport(path, counts, skipped_out)
 

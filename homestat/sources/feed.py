@@ -24,42 +24,37 @@ from homestat.functions.parsing import date_text_sql, plain_number_sql, whole_nu
 
 PAGE_COLUMNS = ["page_id", "query_kind", "extract_month", "page_no", "fetched_at", "http_status"]
 
-_TEXT_SCHEMA = T.StructType([
-    T.StructField("value", T.ArrayType(T.MapType(T.StringType(), T.StringType()))),
-    T.StructField("_corrupt_record", T.StringType()),
-])
-
 # Fields read as JSON numbers, so their exact value survives.
 _NUMERIC = S.DOUBLE_FIELDS + S.LONG_FIELDS
-_NUMBER_SCHEMA = T.StructType([
-    T.StructField("value", T.ArrayType(T.StructType([T.StructField(f, T.DoubleType()) for f in _NUMERIC]))),
-])
+_NUMBER_SCHEMA = T.StructType([T.StructField(f, T.DoubleType()) for f in _NUMERIC])
 
 
 def latest_fetches(pages: DataFrame) -> DataFrame:
     """One row per ``page_id``: its latest fetch.
 
     Rows equal in ``page_id`` and ``fetched_at`` are copies, so any of them
-    will do. Spark plans the top-1-per-key filter as a window group limit,
-    which drops superseded fetches before the shuffle on ``page_id``.
+    will do. Retried pages are found from ids alone; only their bodies are
+    shuffled and ranked, all others pass straight through.
     """
+    retried = pages.groupBy(F.col("page_id").alias("__id")).agg(F.count("*").alias("__n")).where("__n > 1").select("__id")
+    same = F.col("page_id").eqNullSafe(F.col("__id"))
     w = Window.partitionBy("page_id").orderBy(F.col("fetched_at").desc())
-    return pages.withColumn("__rank", F.row_number().over(w)).where(F.col("__rank") == 1).drop("__rank")
+    again = pages.join(retried, same, "left_semi").withColumn("__rank", F.row_number().over(w))
+    return pages.join(retried, same, "left_anti").unionByName(again.where(F.col("__rank") == 1).drop("__rank"))
 
 
 def parse_pages(latest: DataFrame) -> DataFrame:
-    """Add ``reason`` (NULL for a usable page) and the parsed record arrays ``__text`` and ``__num``."""
+    """Add ``reason`` (NULL for a usable page) and ``__value``, the JSON text of each entry of its value array."""
     ok = F.col("http_status") == 200
-    opts = {"columnNameOfCorruptRecord": "_corrupt_record"}
-    parsed = latest.withColumns({
-        "__text": F.when(ok, F.from_json("body", _TEXT_SCHEMA, opts)),
-        "__num": F.when(ok, F.from_json("body", _NUMBER_SCHEMA)),
-    })
-    corrupt = F.col("__text._corrupt_record").isNotNull()
-    reason = (F.when(~ok, F.lit("http_status"))
-              .when(corrupt & F.try_parse_json("body").isNull(), F.lit("invalid_json"))
-              .when(corrupt | F.col("__text.value").isNull(), F.lit("no_value")))
-    return parsed.withColumn("reason", reason)
+    # Inside brackets a valid body is the only element; text after it, or no text at all, is not.
+    listed = F.try_parse_json(F.concat(F.lit("["), "body", F.lit("]")))
+    one = F.expr("size(try_variant_get(__listed, '$', 'array<variant>')) = 1")
+    parsed = latest.withColumn("__listed", F.when(ok, listed)).withColumn("__valid", F.coalesce(one, F.lit(False))).drop("__listed")
+    parsed = parsed.withColumn("__value", F.when(F.col("__valid"), F.from_json("body", "value ARRAY<STRING>")["value"]))
+    reason = (F.when(~F.coalesce(ok, F.lit(False)), F.lit("http_status"))
+              .when(~F.col("__valid"), F.lit("invalid_json"))
+              .when(F.col("__value").isNull(), F.lit("no_value")))
+    return parsed.withColumn("reason", reason).drop("__valid")
 
 
 def quarantine(parsed: DataFrame) -> DataFrame:
@@ -71,13 +66,14 @@ def quarantine(parsed: DataFrame) -> DataFrame:
 def page_records(parsed: DataFrame) -> DataFrame:
     """One row per record of every usable page: page columns, ``record_index``, ``__rec`` and ``__nums``.
 
-    An empty ``value`` array gives no rows.
+    An empty ``value`` array gives no rows, nor does an entry that is no object.
     """
     usable = parsed.where(F.col("reason").isNull())
-    pairs = F.arrays_zip(F.col("__text.value").alias("rec"), F.col("__num.value").alias("nums"))
-    return usable.select(*PAGE_COLUMNS, F.posexplode(pairs).alias("record_index", "__pair")) \
-        .select(*PAGE_COLUMNS, F.col("record_index").cast("int").alias("record_index"),
-                F.col("__pair.rec").alias("__rec"), F.col("__pair.nums").alias("__nums"))
+    entries = usable.select(*PAGE_COLUMNS, F.posexplode("__value").alias("record_index", "__entry")) \
+        .where(F.col("__entry").startswith("{"))
+    return entries.select(*PAGE_COLUMNS, F.col("record_index").cast("int").alias("record_index"),
+                          F.from_json("__entry", "map<string, string>").alias("__rec"),
+                          F.from_json("__entry", _NUMBER_SCHEMA).alias("__nums"))
 
 
 def _lit(name: str) -> str:
@@ -110,8 +106,9 @@ def typed_field_sql(name: str) -> str:
                 f"THEN {num} ELSE {_on_text(plain_number_sql, text)} END")
     if isinstance(t, T.LongType):
         num = f"__nums.`{name}`"
-        return (f"coalesce({_on_text(whole_number_sql, text)}, CASE WHEN {num} IS NOT NULL AND NOT isnan({num}) "
-                f"AND {num} = floor({num}) AND abs({num}) < 9.0E15 THEN CAST({num} AS BIGINT) END)")
+        exact = f"try_cast({text} AS DECIMAL(38, 10))"
+        return (f"coalesce({_on_text(whole_number_sql, text)}, "
+                f"CASE WHEN {num} IS NOT NULL AND {exact} = floor({exact}) THEN try_cast({exact} AS BIGINT) END)")
     if isinstance(t, T.BooleanType):
         return f"try_cast(trim({text}) AS BOOLEAN)"
     return text
