@@ -20,7 +20,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from homestat.llm.tables import read_table
+from homestat.llm.tables import in_slices, read_table
 from homestat.llm.word_hashes import window_hashes, word_hashes
 
 # 1: the word must match; 0: any word. Together they find a stretch of 12 words with any single word changed, and many with two.
@@ -99,7 +99,7 @@ def find_overlaps(docs: DataFrame, benchmark: DataFrame, slice_words: int = SLIC
         seeds = spark.sparkContext.broadcast(SeedIndex(items))
 
         def scan(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-            for batch in batches:
+            for batch in in_slices(batches):
                 rows = [(i, *hit) for i, t in zip(batch["doc_id"], batch["text"]) for hit in seeds.value.overlaps(word_hashes(t))]
                 yield pd.DataFrame(rows, columns=[c.split()[0] for c in schema.split(", ")])
 

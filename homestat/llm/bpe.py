@@ -21,7 +21,7 @@ import tiktoken
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from homestat.llm.tables import read_table
+from homestat.llm.tables import in_slices, read_table
 
 PIECE_CHARS = 32_768
 FIRST_WINDOW = 64
@@ -153,13 +153,13 @@ def encode_texts(docs: DataFrame, tokenizer_file: str, columns: str = IDS,
 
     def whole(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         codec = _codec(definition.value)
-        for batch in batches:
+        for batch in in_slices(batches):
             rows = [(i, *describe(codec, codec.encode(t))) for i, t in zip(batch["doc_id"], batch["text"])]
             yield pd.DataFrame(rows, columns=names)
 
     def pieces(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         codec = _codec(definition.value)
-        for batch in batches:
+        for batch in in_slices(batches):
             yield batch.assign(ids=[codec.encode_marked(t).tobytes() for t in batch["text"]])
 
     def joined(group: pd.DataFrame) -> pd.DataFrame:

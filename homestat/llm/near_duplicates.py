@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from homestat.llm.components import connected_components
-from homestat.llm.tables import read_table, stored
+from homestat.llm.tables import in_slices, read_table, stored
 from homestat.llm.word_hashes import ngram_set
 
 NGRAM_WORDS = 5
@@ -120,13 +120,13 @@ def link_documents(docs: DataFrame, n: int = NGRAM_WORDS, similarity: float = MI
     bands = bands_for_recall(similarity, rows, recall)
 
     def sign(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
+        for batch in in_slices(batches):
             sets = [ngram_set(t, n) for t in batch["text"]]
             yield pd.DataFrame({"doc_id": batch["doc_id"], "set_id": [set_id(s) for s in sets], "n_ngrams": [len(s) for s in sets],
                                 "bands": [band_hashes(s, bands, rows) if len(s) else [] for s in sets]})
 
     def gather(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
+        for batch in in_slices(batches):
             bit = batch["bit"].to_numpy(np.int64)
             sets = [ngram_set(t, n) for t in batch["text"][wanted.value[bit // 64] >> (bit % 64) & 1 == 1]]
             yield pd.DataFrame({"set_id": [set_id(s) for s in sets], "grams": [s.tobytes() for s in sets]})

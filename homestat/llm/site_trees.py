@@ -24,7 +24,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from homestat.llm.tables import read_table, stored
+from homestat.llm.tables import in_slices, read_table, stored
 from homestat.llm.url_rules import url_host
 
 MIN_IMPORTANCE = 0.3
@@ -124,7 +124,7 @@ class PageReader(HTMLParser):
 def site_nodes(pages: DataFrame) -> DataFrame:
     """The merged tree of every host in ``pages`` (host, html): host, node, role, pages and importance (0 to 1)."""
     def notes(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
+        for batch in in_slices(batches):
             rows = []
             for host, html in zip(batch["host"], batch["html"]):
                 page = PageReader(take_notes=True).read(html)
@@ -160,7 +160,7 @@ def extract_text(pages: DataFrame) -> DataFrame:
     low = stored(site_nodes(pages).where(unimportant).groupBy("host").agg(F.collect_set("node").alias("low")), "site-nodes")
 
     def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
+        for batch in in_slices(batches):
             texts = ["\n".join(PageReader(set() if low is None else set(low)).read(html).blocks) for html, low in zip(batch["html"], batch["low"])]
             yield pd.DataFrame({"page_id": batch["page_id"], "url": batch["url"], "text": texts})
 

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -40,3 +43,10 @@ def may_be_in(value: Column, table: DataFrame, column: str) -> Column:
     array = F.from_json(F.lit(str([words.get(i, 0) for i in range(FILTER_BITS // 64)])), "array<bigint>")
     mine = F.pmod(F.xxhash64(value), F.lit(FILTER_BITS))
     return F.call_function("getbit", F.element_at(array, (F.floor(mine / 64) + 1).cast("int")), (mine % 64).cast("int")) == 1
+
+
+def in_slices(batches: Iterator[pd.DataFrame], rows: int = 256) -> Iterator[pd.DataFrame]:
+    """The rows of Arrow batches a few at a time, so that a task holds the results of a few texts only."""
+    for batch in batches:
+        for at in range(0, len(batch), rows):
+            yield batch.iloc[at:at + rows]

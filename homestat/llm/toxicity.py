@@ -23,7 +23,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from homestat.llm.tables import read_table, stored
+from homestat.llm.tables import in_slices, read_table, stored
 
 MAX_EXAMPLES = 20_000  # labelled texts to learn from; of more, the ones with the smallest hash are taken
 NEIGHBOURS = 15
@@ -128,7 +128,7 @@ def learn_examples(docs: DataFrame, labels: DataFrame, max_examples: int = MAX_E
 
     def vectors(wanted: dict[str, int]) -> list:
         def find(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-            for batch in batches:
+            for batch in in_slices(batches):
                 found = [text_terms(t, wanted) for t in batch["text"]]
                 yield pd.DataFrame({"doc_id": batch["doc_id"], "toxic": batch["toxic"], "terms": [list(c) for c in found],
                                     "counts": [list(c.values()) for c in found]})
@@ -163,7 +163,7 @@ def score_toxicity(docs: DataFrame, examples: Examples) -> DataFrame:
 
     def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         known: dict[tuple, tuple] = {}
-        for batch in batches:
+        for batch in in_slices(batches):
             found = [text_terms(t, index.value.terms) for t in batch["text"]]
             keys = [tuple(sorted(c.items())) for c in found]
             for key, c in zip(keys, found):
