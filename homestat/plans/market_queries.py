@@ -18,7 +18,7 @@ from homestat.operators import filters, metrics, outliers, quality, rates, repor
 from homestat.plans import stages
 from homestat.plans.market_run import run_market_analysis
 from homestat.session import new_job_dir
-from homestat.sources.stage import read_dataset, write_dataset
+from homestat.sources.stage import read_dataset, saved, write_dataset
 from homestat.sources.tables import read_table
 
 KEY = ["ListingKey", "extract_month"]
@@ -114,13 +114,19 @@ def monthly_rates(spark: SparkSession, root: str) -> DataFrame:
 
 
 def enrich_sales(spark: SparkSession, root: str) -> DataFrame:
-    """Residential sales with the mean rate of their close month."""
-    return stages.enrich_sales(spark, root).select(*KEY, "CloseDate", "year_month", "rate_30yr_fixed")
+    """Write residential sales with the mean rate of their close month, and how many lack a rate; return them."""
+    out = new_job_dir(spark, "enriched-sales")
+    enriched = saved(stages.enrich_sales(spark, root), f"{out}/enriched_sales")
+    saved(rates.rate_coverage(enriched, "sales"), f"{out}/reports/rate_coverage")
+    return enriched.select(*KEY, "CloseDate", "year_month", "rate_30yr_fixed")
 
 
 def enrich_listings(spark: SparkSession, root: str) -> DataFrame:
-    """Residential listings with the mean rate of their listing month."""
-    return stages.enrich_listings(spark, root).select(*KEY, "ListingContractDate", "year_month",
+    """Write residential listings with the mean rate of their listing month, and how many lack a rate; return them."""
+    out = new_job_dir(spark, "enriched-listings")
+    enriched = saved(stages.enrich_listings(spark, root), f"{out}/enriched_listings")
+    saved(rates.rate_coverage(enriched, "listings"), f"{out}/reports/rate_coverage")
+    return enriched.select(*KEY, "ListingContractDate", "year_month",
                                                       "rate_30yr_fixed")
 
 
@@ -180,8 +186,22 @@ CLEAN_COLUMNS = ["ListingKey", "extract_month", "PropertyType", "CountyOrParish"
 
 
 def clean_sales(spark: SparkSession, root: str) -> DataFrame:
-    """The analysis-ready sales: enriched sales that pass every quality check."""
-    return stages.clean_sales(spark, root).select(*CLEAN_COLUMNS)
+    """Write the sales that pass every quality check, with flag counts and rows removed; return the sales."""
+    out = new_job_dir(spark, "cleaned-sales")
+    cleaned = saved(stages.clean_sales(spark, root), f"{out}/cleaned_sales")
+    saved(quality_flag_counts(spark, root), f"{out}/reports/quality_flag_counts")
+    saved(cleaning_row_report(spark, root), f"{out}/reports/cleaning_row_report")
+    return cleaned.select(*CLEAN_COLUMNS)
+
+
+ENGINEERED_VIEW = [*KEY, "CountyOrParish", "CloseDate", "ClosePrice", "OriginalListPrice", "LivingArea", "DaysOnMarket",
+                   "Price_Ratio", "Price_Per_SqFt", "Year", "Month", "YrMo", "Listing_to_Contract_Days", "Contract_to_Close_Days"]
+
+
+def engineer_sales(spark: SparkSession, root: str) -> DataFrame:
+    """Write clean sales with their price ratios, calendar keys and durations, the input of all market analysis; return them."""
+    out = new_job_dir(spark, "engineered-sales")
+    return saved(stages.engineer_sales(spark, root), f"{out}/engineered_sales").select(*ENGINEERED_VIEW)
 
 
 # --- engineered metrics ----------------------------------------------------------------
@@ -246,8 +266,15 @@ def approx_column_medians(spark: SparkSession, root: str) -> DataFrame:
 
 
 def screen_outliers(spark: SparkSession, root: str) -> DataFrame:
-    """Every engineered sale with its three outlier flags."""
-    return stages.flagged_sales(stages.engineer_sales(spark, root)).select(*OUTLIER_VIEW)
+    """Write every engineered sale with its three outlier flags, the sales without any, and the reports on both; return the flagged sales."""
+    out = new_job_dir(spark, "screened-sales")
+    flagged = saved(stages.flagged_sales(stages.engineer_sales(spark, root)), f"{out}/flagged_sales")
+    saved(stages.filtered_sales(flagged), f"{out}/filtered_sales")
+    flags = [outliers.outlier_flag_name(c) for c in outliers.OUTLIER_COLUMNS]
+    saved(reports.flag_counts(flagged, flags), f"{out}/reports/outlier_flag_counts")
+    saved(reports.row_count_report(flagged, ~quality.any_true(flags)), f"{out}/reports/outlier_row_report")
+    saved(outliers.median_shift_report(flagged), f"{out}/reports/median_shift_report")
+    return flagged.select(*OUTLIER_VIEW)
 
 
 def approx_outlier_flags(spark: SparkSession, root: str) -> DataFrame:
@@ -342,8 +369,9 @@ SPATIAL_VIEW = [*KEY, "Latitude", "Longitude", "YrMo", "Price_Per_SqFt", spatial
 
 
 def spatial_features(spark: SparkSession, root: str) -> DataFrame:
-    """Engineered sales with micro-neighbourhood, its price momentum and distance to the coast."""
-    return stages.spatial(stages.engineer_sales(spark, root)).select(*SPATIAL_VIEW)
+    """Write engineered sales with micro-neighbourhood, its price momentum and distance to the coast; return them."""
+    out = new_job_dir(spark, "spatial-sales")
+    return saved(stages.spatial(stages.engineer_sales(spark, root)), f"{out}/spatial_features").select(*SPATIAL_VIEW)
 
 
 def spatial_preview(spark: SparkSession, root: str, n: int = 5) -> DataFrame:

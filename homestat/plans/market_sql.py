@@ -175,6 +175,10 @@ PROPERTY_TYPE_SUMMARY_SQL = _summary("engineered", "PropertyType")
 SCREENED_COUNTY_SUMMARY_SQL = _summary("filtered", "CountyOrParish")
 SAMPLE_COUNTY_SUMMARIES_SQL = (
     "SELECT * FROM (" + COUNTY_MARKET_SUMMARY_SQL + ") s ORDER BY md5('42:' || CountyOrParish) LIMIT 5")
+ENGINEER_SALES_SQL = (
+    _PRELUDE + f"SELECT {_KEY}, CountyOrParish, CloseDate, ClosePrice, OriginalListPrice, LivingArea, DaysOnMarket, Price_Ratio, "
+    "Price_Per_SqFt, CAST(year(CloseDate) AS INTEGER) AS Year, CAST(month(CloseDate) AS INTEGER) AS Month, YrMo, "
+    "Listing_to_Contract_Days, Contract_to_Close_Days FROM engineered")
 SAMPLE_ENGINEERED_SALES_SQL = (
     _PRELUDE + f"SELECT {_KEY}, ClosePrice, OriginalListPrice, Price_Ratio, Price_Per_SqFt, YrMo, "
     "Listing_to_Contract_Days, Contract_to_Close_Days FROM engineered "

@@ -69,3 +69,9 @@ def read_dataset(spark: SparkSession, path: str, schema: T.StructType, fmt: str
     if fmt == "parquet":
         return spark.read.schema(schema).parquet(path)
     raise ValueError(f"unsupported format {fmt!r}")
+
+
+def saved(df: DataFrame, path: str, fmt: str = "parquet") -> DataFrame:
+    """Write ``df`` as a stage and return it as read back, so that later steps start from the stored rows."""
+    write_dataset(df, path, fmt)
+    return read_dataset(df.sparkSession, path, df.schema, fmt)
