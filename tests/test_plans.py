@@ -3,6 +3,7 @@
 import os
 
 from homestat.plans import market_queries as mq
+from homestat.plans import stages
 
 
 def _plan(df):
@@ -14,14 +15,14 @@ def _sf(data_dir):
 
 
 def test_no_python_evaluation_in_query_plans(spark, data_dir):
-    for q in [mq.county_market_summary, mq.clean_sales, mq.county_momentum_join, mq.coast_distance,
+    for q in [mq.county_market_summary, stages.clean_sales, mq.county_momentum_join, mq.coast_distance,
               mq.repeated_export_records]:
         plan = _plan(q(spark, _sf(data_dir)))
         assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan, q.__name__
 
 
 def test_rate_join_is_a_broadcast_join(spark, data_dir):
-    plan = _plan(mq.enrich_sales(spark, _sf(data_dir)))
+    plan = _plan(stages.enrich_sales(spark, _sf(data_dir)))
     assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
 
 
