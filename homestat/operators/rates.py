@@ -7,10 +7,6 @@ from pyspark.sql import functions as F
 
 from homestat.functions import month_key
 
-# One row per calendar month; a century of history is 1,200 rows, so the
-# monthly table is always small enough to broadcast.
-MONTHLY_RATE_ROWS_BOUND = 12 * 100
-
 
 def monthly_rates(series: DataFrame) -> DataFrame:
     """Unweighted mean rate per calendar month over the non-null observations.
@@ -26,8 +22,7 @@ def monthly_rates(series: DataFrame) -> DataFrame:
 def attach_rates(df: DataFrame, monthly: DataFrame, date_col: str) -> DataFrame:
     """Add ``year_month`` of ``date_col`` and that month's mean rate; keeps every row.
 
-    The monthly table has at most one row per month (see
-    ``MONTHLY_RATE_ROWS_BOUND``), so it is broadcast and the history is never
+    The monthly table has one row per calendar month, 1,200 in a century, so it is broadcast and the history is never
     shuffled for this join. A NULL month never matches.
     """
     keyed = df.withColumn("year_month", month_key(date_col))

@@ -69,3 +69,13 @@ BACKFILL_LISTING_EXPORTS_SQL = _export("listing", None)
 REFRESH_SOLD_HISTORY_SQL = (
     "SELECT ListingKey, extract_month, 'history' AS source FROM sold_records WHERE extract_month <> '2026-02' "
     "UNION ALL SELECT ListingKey, extract_month, 'feed' AS source FROM (" + EXTRACT_SOLD_MONTH_SQL + ") f")
+
+EXPORT_COMPLETENESS_SQL = (
+    "WITH bad AS (" + QUARANTINE_FEED_PAGES_SQL + "), p AS (SELECT *, page_id NOT IN (SELECT page_id FROM bad) AS usable "
+    "FROM feed_pages QUALIFY row_number() OVER (PARTITION BY page_id ORDER BY fetched_at DESC) = 1), "
+    "t AS (SELECT *, max(page_no) OVER (PARTITION BY query_kind, extract_month) AS top FROM p), "
+    "m AS (SELECT query_kind, extract_month, count(*) AS pages, count(*) FILTER (WHERE NOT usable) AS unusable_pages, "
+    "max(page_no) + 1 - count(DISTINCT page_no) AS missing_pages, "
+    "bool_or(CASE WHEN usable AND page_no = top THEN NOT list_contains(json_keys(body), '@odata.nextLink') ELSE false END) "
+    "AS last_page_found FROM t GROUP BY 1, 2) "
+    "SELECT *, unusable_pages = 0 AND missing_pages = 0 AND last_page_found AS complete FROM m")

@@ -91,12 +91,13 @@ def export_month_counts(spark: SparkSession, root: str) -> DataFrame:
 def repeated_export_records(spark: SparkSession, root: str) -> DataFrame:
     """Listing keys with more than one sold row: rows, months, and rows with an exact copy.
 
-    Exact copies are found by grouping on every column (NULLs group
-    together), so the work is two aggregations and never holds a key's rows
-    in one place.
+    Exact copies share a digest of all their columns, so only keys, months
+    and digests are shuffled, in two aggregations that never hold a key's
+    rows in one place.
     """
     raw = read_table(spark, root, "sold_records")
-    copies = raw.groupBy(*raw.columns).agg(F.count(F.lit(1)).alias("n"))
+    digest = F.sha2(F.to_json(F.struct(*raw.columns)), 256).alias("digest")
+    copies = raw.select(*KEY, digest).groupBy(*KEY, "digest").agg(F.count(F.lit(1)).alias("n"))
     per_key = copies.groupBy("ListingKey").agg(
         F.sum("n").alias("rows"),
         F.countDistinct("extract_month").alias("months"),
@@ -334,11 +335,20 @@ def county_price_momentum(spark: SparkSession, root: str) -> DataFrame:
     return spatial.sort_panel(spatial.price_momentum(panel, "CountyOrParish"), "CountyOrParish")
 
 
+# Rows of an area and month panel (about 50 bytes each) that every task may hold.
+BROADCAST_ROWS = 500_000
+
+
 def county_momentum_join(spark: SparkSession, root: str) -> DataFrame:
-    """Each engineered sale with its county's previous observed month price level."""
+    """Each engineered sale with its county's previous observed month price level.
+
+    The county panel is stored and counted first: up to ``BROADCAST_ROWS`` rows
+    it is sent to every task, so that a large county's sales stay where they are.
+    """
     eng = stages.engineer_sales(spark, root)
-    momentum = spatial.price_momentum(spatial.area_monthly_price(eng, "CountyOrParish"), "CountyOrParish")
-    return spatial.attach_momentum(eng, momentum, "CountyOrParish") \
+    momentum = saved(spatial.price_momentum(spatial.area_monthly_price(eng, "CountyOrParish"), "CountyOrParish"),
+                     f"{new_job_dir(spark, 'county-momentum')}/panel")
+    return spatial.attach_momentum(eng, momentum, "CountyOrParish", broadcast=momentum.count() <= BROADCAST_ROWS) \
         .select(*KEY, "CountyOrParish", "YrMo", "Price_Momentum_Lag1")
 
 

@@ -262,3 +262,46 @@ COAST_DISTANCE_BANDS_SQL = (
     "CAST(count(*) AS BIGINT) AS sales, " + _round2("avg(ClosePrice)") + " AS ClosePrice, "
     + _round2("avg(Price_Per_SqFt)") + " AS Price_Per_SqFt, " + _round2("avg(Listing_to_Contract_Days)")
     + " AS Listing_to_Contract_Days FROM d GROUP BY 1")
+
+LISTING_QUALITY_FLAGS_SQL = (
+    _PRELUDE + f"SELECT {_KEY}, " + ", ".join(_FLAG_NAMES) + ", (" + " OR ".join(_FLAG_NAMES)
+    + ") AS any_flag FROM (SELECT *, " + _FLAGS + " FROM enriched_listings) f")
+
+COUNTY_QUARTER_TREND_SQL = (
+    _PRELUDE + ", q AS (SELECT CountyOrParish, date_trunc('quarter', CloseDate) AS start, count(*) AS sales, "
+    "avg(Price_Per_SqFt) AS price FROM engineered WHERE CountyOrParish IS NOT NULL AND CloseDate IS NOT NULL GROUP BY 1, 2) "
+    "SELECT q.CountyOrParish, strftime(q.start, '%Y') || '-Q' || quarter(q.start) AS quarter, q.sales, "
+    "q.price AS Price_Per_SqFt, b.price AS Price_Per_SqFt_Year_Ago, (q.price - b.price) / b.price * 100 AS change_percent "
+    "FROM q LEFT JOIN q b ON b.CountyOrParish = q.CountyOrParish AND b.start = q.start - INTERVAL 1 YEAR")
+
+
+def _payment(rate: str) -> str:
+    return (f"avg(0.8 * ClosePrice * CASE WHEN {rate} = 0 THEN 1 / 360 "
+            f"ELSE {rate} / 1200 / (1 - pow(1 + {rate} / 1200, -360)) END)")
+
+
+BUYER_PAYMENT_TREND_SQL = (
+    _PRELUDE + ", m AS (" + MONTHLY_RATES_SQL + ") SELECT CountyOrParish, YrMo, count(*) AS sales, "
+    + _payment("e.rate_30yr_fixed") + " AS monthly_payment, " + _payment("m.rate_30yr_fixed")
+    + " AS payment_at_last_years_rate FROM engineered e LEFT JOIN m "
+    "ON m.year_month = strftime(e.CloseDate - INTERVAL 1 YEAR, '%Y-%m') WHERE CountyOrParish IS NOT NULL "
+    "AND YrMo IS NOT NULL AND ClosePrice IS NOT NULL AND e.rate_30yr_fixed IS NOT NULL GROUP BY 1, 2")
+
+OFFICE_MARKET_SHARE_SQL = (
+    _PRELUDE + ", sales AS (SELECT *, year(CloseDate) AS Year FROM engineered WHERE CountyOrParish IS NOT NULL "
+    "AND CloseDate IS NOT NULL AND ClosePrice IS NOT NULL), "
+    "sides AS (SELECT CountyOrParish, Year, ListOfficeName AS office, 1 AS l, 0 AS b, ClosePrice FROM sales "
+    "UNION ALL SELECT CountyOrParish, Year, BuyerOfficeName, 0, 1, ClosePrice FROM sales), "
+    "o AS (SELECT CountyOrParish, Year, office, sum(l) AS listing_sides, sum(b) AS buyer_sides, sum(ClosePrice) AS volume "
+    "FROM sides WHERE office IS NOT NULL GROUP BY 1, 2, 3) "
+    "SELECT *, volume / (SELECT sum(volume) FROM o t WHERE t.CountyOrParish = o.CountyOrParish AND t.Year = o.Year) * 100 "
+    "AS share_percent, 1 + (SELECT count(*) FROM o t WHERE t.CountyOrParish = o.CountyOrParish AND t.Year = o.Year "
+    "AND t.volume > o.volume) AS volume_rank FROM o")
+
+CURRENT_SOLD_RECORDS_SQL = (
+    "WITH h AS (" + TYPED_SOLD_HISTORY_SQL + "), r AS (SELECT *, count(*) OVER k AS exported_rows, "
+    "coalesce(min(ClosePrice) OVER k < max(ClosePrice) OVER k, false) AS price_changed, row_number() OVER ("
+    "PARTITION BY ListingKey ORDER BY extract_month DESC, ContractStatusChangeDate DESC NULLS LAST, "
+    "CloseDate DESC NULLS LAST, ClosePrice DESC NULLS LAST) AS place FROM h WINDOW k AS (PARTITION BY ListingKey)) "
+    "SELECT ListingKey, extract_month, ContractStatusChangeDate, CloseDate, ClosePrice, exported_rows, price_changed "
+    "FROM r WHERE place = 1")

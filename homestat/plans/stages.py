@@ -16,8 +16,10 @@ from homestat.operators.quality import add_quality_flags, keep_clean
 from homestat.operators.rates import attach_rates, monthly_rates
 from homestat.operators.spatial import (add_distance_to_coast, add_micro_neighborhoods, area_monthly_price,
                                         attach_momentum, price_momentum)
+from homestat.session import new_job_dir
 from homestat.sources.history import type_history
 from homestat.sources.rates import read_rate_series
+from homestat.sources.stage import saved
 from homestat.sources.tables import read_table
 
 
@@ -75,6 +77,8 @@ def spatial(engineered: DataFrame, k: int = 500, seed: int = 42, n_init: int = 1
             max_iter: int = 10_000) -> DataFrame:
     """Micro-neighbourhood, its previous-month price level, and distance to the coast."""
     labelled = add_micro_neighborhoods(engineered, k=k, seed=seed, n_init=n_init, max_iter=max_iter)
+    # Both the price panel and the output need the labels, so they are worked out once and stored.
+    labelled = saved(labelled, f"{new_job_dir(engineered.sparkSession, 'labelled-sales')}/labelled_sales")
     momentum = price_momentum(area_monthly_price(labelled, "Micro_Neighborhood_ID"), "Micro_Neighborhood_ID")
     # The panel has at most k labels times the months of the history: bounded, so broadcast.
     joined = attach_momentum(labelled, momentum, "Micro_Neighborhood_ID", broadcast=True)

@@ -99,14 +99,6 @@ def field_type(name: str) -> T.DataType:
     return T.StringType()
 
 
-def export_schema(fields: list[str], with_month: bool = False) -> T.StructType:
-    """Typed schema of an export layout, optionally led by ``extract_month``."""
-    cols = [T.StructField(f, field_type(f), True) for f in fields]
-    if with_month:
-        cols = [T.StructField(EXTRACT_MONTH, T.StringType(), True)] + cols
-    return T.StructType(cols)
-
-
-def text_schema(fields: list[str]) -> T.StructType:
-    """All-text schema of an export layout, the form a raw file or page carries."""
-    return T.StructType([T.StructField(f, T.StringType(), True) for f in fields])
+def export_schema(fields: list[str]) -> T.StructType:
+    """Typed schema of an export layout."""
+    return T.StructType([T.StructField(f, field_type(f), True) for f in fields])

@@ -4,7 +4,8 @@ An export folder holds one partition per month (``extract_month=yyyy-MM``).
 Writing uses dynamic partition overwrite, so a run replaces exactly the
 months it writes and leaves the others as they are; rerunning a stopped run
 therefore leaves every month exported exactly once. Pages that give no
-records are listed under ``_skipped`` with the reason.
+records are listed under ``_skipped`` with the reason, and the rows written
+per month under ``_rows``.
 """
 
 from __future__ import annotations
@@ -82,7 +83,8 @@ def write_exports(spark: SparkSession, kept: DataFrame, skipped: DataFrame, mont
     """
     prepare_output(spark, path, replace)
     fields = LAYOUTS[kind]
-    out = kept.where(F.col(S.EXTRACT_MONTH).isin(months)).select(*fields, S.EXTRACT_MONTH)
+    # Rows of a month come together before writing, so files follow the data's size; a large month is still split.
+    out = kept.where(F.col(S.EXTRACT_MONTH).isin(months)).select(*fields, S.EXTRACT_MONTH).hint("rebalance", S.EXTRACT_MONTH)
     _write(out, path, fmt)
     counts = {r[0]: r[1] for r in read_export(spark, path, kind, fmt)
               .where(F.col(S.EXTRACT_MONTH).isin(months)).groupBy(S.EXTRACT_MONTH).count().collect()}
@@ -94,6 +96,9 @@ def write_exports(spark: SparkSession, kept: DataFrame, skipped: DataFrame, mont
             target = f"{path.rstrip('/')}/{S.EXTRACT_MONTH}={m}"
             (w.options(**CSV_WRITE_OPTIONS).csv(target) if fmt == "csv" else w.parquet(target))
             counts[m] = 0
+    literal_table(spark, sorted(counts.items()), f"{S.EXTRACT_MONTH} string, rows long").coalesce(1) \
+        .write.mode("overwrite").option("partitionOverwriteMode", "dynamic") \
+        .partitionBy(S.EXTRACT_MONTH).parquet(f"{path.rstrip('/')}/_rows")
     skipped_out = skipped.where(F.col(S.EXTRACT_MONTH).isin(months))
     skipped_out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic") \
         .partitionBy(S.EXTRACT_MONTH).parquet(f"{path.rstrip('/')}/_skipped")

@@ -119,20 +119,12 @@ def _on_text(rule, text_sql: str) -> str:
     return rule("\x00").replace("`\x00`", text_sql)
 
 
-def typed_field(name: str) -> Column:
-    return F.expr(typed_field_sql(name))
-
-
 def present_fields_sql(fields: list[str]) -> str:
     """SQL text: how many of ``fields`` the record carries, NULL or not."""
     wanted = ", ".join(_lit(f) for f in dict.fromkeys(fields))
     return f"CAST(size(array_intersect(array_distinct(map_keys(__rec)), array({wanted}))) AS INT)"
 
 
-def present_fields(fields: list[str]) -> Column:
-    return F.expr(present_fields_sql(fields))
-
-
 def conform(records: DataFrame, fields: list[str], keep: list[str] | None = None) -> DataFrame:
     """Project records onto an export layout: every field typed, absent fields NULL, others dropped.
 

@@ -10,8 +10,9 @@ from __future__ import annotations
 
 import csv
 import io
+from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -62,11 +63,6 @@ def typed_sql(src: T.DataType, name: str) -> str:
     return f"CAST({c} AS STRING)"
 
 
-def typed_column(df: DataFrame, name: str) -> Column:
-    """The column ``name`` of ``df`` cast to its declared type (see ``typed_sql``)."""
-    return F.expr(typed_sql(df.schema[name].dataType, name))
-
-
 def type_history(df: DataFrame, fields: list[str] | None = None) -> DataFrame:
     """Cast every known export field of ``df`` to its declared type.
 
@@ -119,6 +115,9 @@ def _header(spark: SparkSession, path: str) -> list[str]:
     return next(csv.reader(io.StringIO(line.lstrip("\ufeff"))))
 
 
+# Files whose first line is read at the same time.
+HEADER_READERS = 32
+
 CSV_READ_OPTIONS = {"header": "true", "escape": '"', "multiLine": "true", "mode": "FAILFAST"}
 
 
@@ -135,8 +134,9 @@ def read_monthly_csv(spark: SparkSession, pattern: str, fields: list[str] | None
     if not files:
         raise FileNotFoundError(pattern)
     groups: dict[tuple[str, ...], list[str]] = {}
-    for f in files:
-        header = tuple(_header(spark, f))
+    with ThreadPoolExecutor(HEADER_READERS) as pool:
+        headers = list(pool.map(lambda f: tuple(_header(spark, f)), files))
+    for f, header in zip(files, headers):
         if header:
             groups.setdefault(header, []).append(f)
     if not groups:

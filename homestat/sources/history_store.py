@@ -24,8 +24,12 @@ def _plain_text(c, src: T.DataType):
     if isinstance(src, T.DateType):
         return F.date_format(c, "yyyy-MM-dd")
     if isinstance(src, (T.DoubleType, T.FloatType)):
-        fixed = c.cast("decimal(38,6)").cast("string")
-        return F.when(fixed.contains("."), F.regexp_replace(fixed, r"\.?0+$", "")).otherwise(fixed)
+        # The shortest text of a double has an exponent only from ten million on or below a thousandth.
+        text = c.cast("string")
+        spelled = F.when(F.abs(c) >= 1, text.try_cast("decimal(38,10)").cast("string")) \
+            .otherwise(text.try_cast("decimal(38,30)").cast("string"))
+        exact = F.when(text.contains("E") & (spelled.try_cast("double") == c), spelled).otherwise(text)
+        return F.when(exact.contains(".") & ~exact.contains("E"), F.regexp_replace(exact, r"\.?0+$", "")).otherwise(exact)
     return c.cast("string")
 
 

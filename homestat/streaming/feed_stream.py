@@ -129,21 +129,21 @@ def count_pages(ledger: DataFrame) -> DataFrame:
 
 
 def start(spark: SparkSession, source_dir: str, out_dir: str, file_glob: str = "*.parquet",
-          max_files_per_trigger: int = 1, available_now: bool = True, replace: bool = False):
+          max_files_per_trigger: int | None = None, available_now: bool = True, replace: bool = False):
     """Start the export stream over page files stored under ``source_dir``.
 
     With ``available_now`` the query processes every file present and stops;
-    otherwise it keeps running. Progress is kept in ``<out_dir>/_checkpoint``.
+    otherwise it keeps running. A batch takes all new files unless
+    ``max_files_per_trigger`` limits it. Progress is kept in ``<out_dir>/_checkpoint``.
     An existing ``out_dir`` must be one the library made (an earlier run of
     this stream) unless ``replace`` is given.
     """
     prepare_output(spark, out_dir, replace)
     claim_folder(spark, out_dir)
-    stream = (spark.readStream.schema(FEED_PAGE_SCHEMA)
-              .option("pathGlobFilter", file_glob)
-              .option("maxFilesPerTrigger", max_files_per_trigger)
-              .parquet(source_dir)
-              .select(*[f.name for f in FEED_PAGE_SCHEMA.fields]))
+    reader = spark.readStream.schema(FEED_PAGE_SCHEMA).option("pathGlobFilter", file_glob)
+    if max_files_per_trigger is not None:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    stream = reader.parquet(source_dir).select(*[f.name for f in FEED_PAGE_SCHEMA.fields])
     writer = (stream.writeStream
               .foreachBatch(lambda df, bid: process_batch(df, bid, out_dir))
               .option("checkpointLocation", f"{out_dir}/_checkpoint"))

@@ -50,7 +50,7 @@ def _close(a, b, rounded_tolerance: float) -> bool:
 
 
 def assert_same_rows(actual: list[tuple], expected: list[tuple], ordered: bool = False,
-                     rounded_tolerance: float = 0.0100001) -> None:
+                     rounded_tolerance: float = 0.0) -> None:
     """Rows equal as multisets (or in order), floats within tolerance."""
     a = [tuple(_norm(v) for v in r) for r in actual]
     e = [tuple(_norm(v) for v in r) for r in expected]

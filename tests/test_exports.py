@@ -98,3 +98,20 @@ def test_stream_with_restarts_equals_backfill(spark, scratch):
                       ("sold", "2026-03", 2, 2)]
     assert [(r["page_id"], r["reason"]) for r in feed_stream.quarantine_view(spark, out).collect()] == [
         (4, "http_status")]
+
+
+def test_refreshed_numbers_keep_their_exact_value(spark, scratch):
+    numbers = [725000.0, 12500000.0, 123456789012.125, 0.1234567891234, 0.00001234, 34.123456789012, -0.0005, 0.0]
+    history = spark.createDataFrame([("old", "1", "2026-01")], "ListingKey string, ClosePrice string, extract_month string")
+    history_store.store_history(history, f"{scratch}/history")
+    fresh = spark.createDataFrame([(str(i), n) for i, n in enumerate(numbers)], "ListingKey string, ClosePrice double")
+    got = history_store.refresh_month(spark, f"{scratch}/history", fresh, "2026-02").where("source = 'feed'")
+    texts = {int(r["ListingKey"]): r["ClosePrice"] for r in got.collect()}
+    assert [float(texts[i]) for i in range(len(numbers))] == numbers
+    assert texts[0] == "725000" and texts[1] == "12500000" and all("E" not in t for t in texts.values())
+
+
+def test_export_stores_its_rows_per_month(spark, scratch):
+    report = exports.backfill(spark, _pages(spark), exports.SOLD, f"{scratch}/out")
+    stored = spark.read.parquet(f"{scratch}/out/_rows").collect()
+    assert {r["extract_month"]: r["rows"] for r in stored} == report.rows_per_month == {"2026-01": 0, "2026-02": 4, "2026-03": 2}
