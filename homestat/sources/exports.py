@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from homestat import schema as S
@@ -85,17 +85,17 @@ def write_exports(spark: SparkSession, kept: DataFrame, skipped: DataFrame, mont
     fields = LAYOUTS[kind]
     # Rows of a month come together before writing, so files follow the data's size; a large month is still split.
     out = kept.where(F.col(S.EXTRACT_MONTH).isin(months)).select(*fields, S.EXTRACT_MONTH).hint("rebalance", S.EXTRACT_MONTH)
-    _write(out, path, fmt)
-    counts = {r[0]: r[1] for r in read_export(spark, path, kind, fmt)
-              .where(F.col(S.EXTRACT_MONTH).isin(months)).groupBy(S.EXTRACT_MONTH).count().collect()}
-    empty = [m for m in months if m not in counts]
+    written = Observation()  # counts the rows as they are written
+    _write(out.observe(written, F.count(F.lit(1)).alias("all"),
+                       *[F.count_if(F.col(S.EXTRACT_MONTH) == F.lit(m)).alias(m) for m in months]), path, fmt)
+    counts = {m: written.get.get(m, 0) for m in months}
+    empty = [m for m in months if not counts[m]]
     if empty:
         blank = literal_table(spark, [], S.export_schema(fields))
         for m in empty:
             w = blank.write.mode("overwrite")
             target = f"{path.rstrip('/')}/{S.EXTRACT_MONTH}={m}"
             (w.options(**CSV_WRITE_OPTIONS).csv(target) if fmt == "csv" else w.parquet(target))
-            counts[m] = 0
     literal_table(spark, sorted(counts.items()), f"{S.EXTRACT_MONTH} string, rows long").coalesce(1) \
         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic") \
         .partitionBy(S.EXTRACT_MONTH).parquet(f"{path.rstrip('/')}/_rows")

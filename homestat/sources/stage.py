@@ -8,7 +8,10 @@ trip. Parquet is the better choice when no person reads the file.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from homestat.session import finish_output, prepare_output
@@ -42,6 +45,16 @@ CSV_READ_OPTIONS = {
 }
 
 
+NULL_MARK = CSV_READ_OPTIONS["nullValue"]
+
+
+def _with_text(df: DataFrame, change: Callable[[Column], Column], keep: list[str] | None) -> DataFrame:
+    """``df`` with ``change`` made to text that starts with the NULL mark, except in the columns ``keep``."""
+    texts = [f.name for f in df.schema.fields if isinstance(f.dataType, T.StringType) and f.name not in (keep or [])]
+    columns = {name: F.col("`" + name.replace("`", "``") + "`") for name in texts}
+    return df.withColumns({name: F.when(c.startswith(NULL_MARK), change(c)).otherwise(c) for name, c in columns.items()})
+
+
 def write_dataset(df: DataFrame, path: str, fmt: str = "csv", partition_by: list[str] | None = None,
                   replace: bool = False) -> None:
     """Write ``df`` to ``path``, replacing an earlier copy the library wrote.
@@ -50,6 +63,8 @@ def write_dataset(df: DataFrame, path: str, fmt: str = "csv", partition_by: list
     """
     spark = df.sparkSession
     prepare_output(spark, path, replace)
+    if fmt == "csv":  # text that would read as NULL gets one more mark, which reading takes off
+        df = _with_text(df, lambda c: F.concat(F.lit(NULL_MARK), c), partition_by)
     w = df.write.mode("overwrite")
     if partition_by:
         w = w.partitionBy(*partition_by)
@@ -62,10 +77,16 @@ def write_dataset(df: DataFrame, path: str, fmt: str = "csv", partition_by: list
     finish_output(spark, path)
 
 
-def read_dataset(spark: SparkSession, path: str, schema: T.StructType, fmt: str = "csv") -> DataFrame:
-    """Read a stage written by ``write_dataset`` with its declared schema."""
+def read_dataset(spark: SparkSession, path: str, schema: T.StructType, fmt: str = "csv",
+                 partition_by: list[str] | None = None) -> DataFrame:
+    """Read a stage written by ``write_dataset`` with its declared schema.
+
+    Name the columns it is partitioned by, if any, so that filters on them
+    still skip whole partitions of delimited text.
+    """
     if fmt == "csv":
-        return spark.read.options(**CSV_READ_OPTIONS).schema(schema).csv(path)
+        rows = spark.read.options(**CSV_READ_OPTIONS).schema(schema).csv(path)
+        return _with_text(rows, lambda c: F.substring(c, 2, 2**31 - 1), partition_by)
     if fmt == "parquet":
         return spark.read.schema(schema).parquet(path)
     raise ValueError(f"unsupported format {fmt!r}")

@@ -7,10 +7,11 @@ micro-batch to ``process_batch``, which
   kind (``<out>/<kind>/records/extract_month=M/batch_id=N``),
 * records every page version it saw in a ledger
   (``<out>/ledger/query_kind=K/extract_month=M/batch_id=N``) with its
-  status and number of kept records,
-* lists unusable page versions under ``<out>/quarantine``, and
-* refreshes the running counts of the months the batch touched
-  (``<out>/counts``).
+  status and number of kept records, and
+* lists unusable page versions under ``<out>/quarantine``.
+
+A batch only adds its own rows, so its work does not grow with what came
+before. The running counts are summed from the ledger when they are read.
 
 Every write replaces exactly the partitions of its batch, so a batch that is
 retried after a failure rewrites the same files, and the checkpoint makes a
@@ -64,7 +65,6 @@ def process_batch(batch: DataFrame, batch_id: int, out_dir: str) -> None:
     Page bodies are parsed once per batch; the parsed pages (without their
     bodies) are kept for the few writes the batch makes.
     """
-    spark = batch.sparkSession
     pages = batch.dropDuplicates(["page_id", "fetched_at"])
     parsed = feed.parse_pages(pages).drop("body").persist()
     try:
@@ -88,17 +88,9 @@ def process_batch(batch: DataFrame, batch_id: int, out_dir: str) -> None:
     try:
         _overwrite(ledger, f"{out_dir}/ledger", ["query_kind", S.EXTRACT_MONTH, "batch_id"])
         _overwrite(ledger.where(F.col("reason").isNotNull()), f"{out_dir}/quarantine", ["batch_id"])
-        # One row per query kind and month the batch touched: a small list.
-        touched = [(r[0], r[1]) for r in ledger.select("query_kind", S.EXTRACT_MONTH).distinct().collect()]
     finally:
         ledger.unpersist()
         parsed.unpersist()
-    if touched:
-        cond = F.lit(False)
-        for kind, month in touched:
-            cond = cond | ((F.col("query_kind") == F.lit(kind)) & (F.col(S.EXTRACT_MONTH) == F.lit(month)))
-        months_ledger = read_ledger(spark, out_dir).where(cond)
-        _overwrite(count_pages(months_ledger), f"{out_dir}/counts", ["query_kind", S.EXTRACT_MONTH])
 
 
 def read_ledger(spark: SparkSession, out_dir: str) -> DataFrame:
@@ -173,6 +165,4 @@ def quarantine_view(spark: SparkSession, out_dir: str) -> DataFrame:
 
 def counts_view(spark: SparkSession, out_dir: str) -> DataFrame:
     """The running counts of pages and exported records per query kind and month."""
-    sch = "pages long, records long, query_kind string, extract_month string"
-    return spark.read.schema(sch).parquet(f"{out_dir}/counts") \
-        .select("query_kind", S.EXTRACT_MONTH, "pages", "records")
+    return count_pages(read_ledger(spark, out_dir))

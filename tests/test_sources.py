@@ -39,7 +39,8 @@ def test_headed_files_with_quotes_and_line_breaks(spark, scratch):
 def test_stage_round_trip_keeps_every_value(spark, scratch):
     rows = [("k1", '12 "Oak", Apt 3\nUnit B', "  padded  ", "", 1234567.891, dt.date(2025, 2, 3), True),
             ("k2", None, "Café Ñandú", None, None, None, None),
-            ("k2", None, "Café Ñandú", None, None, None, None)]
+            ("k2", None, "Café Ñandú", None, None, None, None),
+            ("k3", "\u0001", "\u0001\u0001x", "x\u0001", None, None, None)]  # control characters made up for the test
     df = spark.createDataFrame(rows, "ListingKey string, UnparsedAddress string, City string, SubdivisionName string, "
                                      "ClosePrice double, CloseDate date, ViewYN boolean")
     path = os.path.join(scratch, "stage")
