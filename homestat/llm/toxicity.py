@@ -1,11 +1,10 @@
 """Score texts for toxicity by their nearest labelled examples.
 
-Terms that set toxic examples apart are chosen first: words and word beginnings,
-one after the other, each judged on the toxic examples that no earlier term
-covers, so that copies of one document cannot bring in its accidental words.
-Texts become TF-IDF vectors over these terms. The labelled vectors are kept in
-an inverted index whose blocks know their largest weights: blocks that cannot
-hold a nearer neighbour are skipped, and the neighbours found are exact.
+Texts become TF-IDF vectors over every word and word beginning that several
+labelled examples hold. A term also counts by how much its share of toxic
+examples differs from the average, so one insult outweighs many plain words
+and no insult is lost because it stood beside another one. The labelled
+vectors are kept in an inverted index, and the neighbours found are exact.
 
 Neighbours vote with their cosine as weight. The vote is weighed against the
 share of toxic texts among all examples, so weak evidence stays near that share.
@@ -14,8 +13,9 @@ share of toxic texts among all examples, so weak evidence stays near that share.
 from __future__ import annotations
 
 import re
-from collections import Counter, defaultdict
-from collections.abc import Iterator
+import zlib
+from collections import Counter
+from collections.abc import Iterable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -28,9 +28,9 @@ from homestat.llm.tables import in_slices, read_table, stored
 MAX_EXAMPLES = 20_000  # labelled texts to learn from; of more, the ones with the smallest hash are taken
 NEIGHBOURS = 15
 PRIOR_WEIGHT = 1.0
-MIN_SUPPORT = 3  # toxic examples that a term must newly cover
-MIN_PRECISION = 0.7  # of the examples with a term, the share that is toxic
-BLOCK = 64
+MIN_SUPPORT = 3  # examples that must hold a term
+MIN_PRECISION = 0.7  # of the examples with a term, the share that is toxic if it is named as evidence
+COMMON = 0.08  # share of the examples from which on a term's weights are kept as a full row
 TOXIC_SCORE = 0.7
 STEMS = (4, 5, 6)
 _WORD = re.compile(r"[^\W\d_]+")
@@ -46,68 +46,106 @@ def text_terms(text: str | None, wanted: dict[str, int] | None = None) -> Counte
     return found
 
 
+class TermIndex:
+    """Example vectors by term: full rows for common terms, lists of holders for the others."""
+
+    def __init__(self, vectors: Iterable[tuple[np.ndarray, np.ndarray]], size: int, held: np.ndarray):
+        """``vectors`` are ``size`` pairs of term numbers and weights, of length 1; ``held`` has each term's number of holders."""
+        self.size = size
+        common = np.flatnonzero(held > COMMON * size)
+        self.row = np.full(len(held), -1, np.int32)
+        self.row[common] = np.arange(len(common))
+        self.rows = np.zeros((len(common), size), np.float32)
+        self.lengths = np.where(self.row < 0, held, 0)
+        self.starts = np.cumsum(self.lengths) - self.lengths
+        self.holders = np.zeros(self.lengths.sum(), np.int32)
+        self.weights = np.zeros(self.lengths.sum(), np.float32)
+        free = self.starts.copy()
+        for i, (terms, weights) in enumerate(vectors):
+            full = self.row[terms] >= 0
+            self.rows[self.row[terms[full]], i] = weights[full]
+            at = free[terms[~full]]
+            self.holders[at], self.weights[at] = i, weights[~full]
+            free[terms[~full]] += 1
+
+    def cosines(self, vectors: list[tuple[np.ndarray, np.ndarray]]) -> np.ndarray:
+        """Cosine of each vector with every example."""
+        common = np.zeros((len(vectors), len(self.rows)), np.float32)
+        for i, (terms, weights) in enumerate(vectors):
+            full = self.row[terms] >= 0
+            common[i, self.row[terms[full]]] = weights[full]
+        out = common @ self.rows
+        for i, (terms, weights) in enumerate(vectors):
+            n = self.lengths[terms]
+            at = np.arange(n.sum()) + np.repeat(self.starts[terms] - np.cumsum(n) + n, n)
+            out[i] += np.bincount(self.holders[at], self.weights[at] * np.repeat(weights, n), self.size)
+        return out
+
+    def nearest(self, vectors: list[tuple[np.ndarray, np.ndarray]], k: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """For each vector, places and cosines of the k nearest examples; of equally near ones, the first."""
+        for cosines in self.cosines(vectors):
+            least = np.partition(cosines, -k)[-k] if k < self.size else 0
+            places = np.flatnonzero(cosines >= max(least - 1e-5, 1e-6))
+            places = places[np.lexsort((places, -np.round(cosines[places], 5)))[:k]]
+            yield places, cosines[places]
+
+
+def pack(terms: np.ndarray, counts: np.ndarray) -> bytes:
+    """A text's term numbers and counts in few bytes."""
+    order = np.argsort(terms)
+    return zlib.compress(np.stack((np.diff(terms[order], prepend=0), counts[order])).astype(np.int32).tobytes(), 1)
+
+
+def unpack(packed: bytes) -> tuple[np.ndarray, np.ndarray]:
+    steps, counts = np.frombuffer(zlib.decompress(packed), np.int32).reshape(2, -1)
+    return np.cumsum(steps), counts
+
+
+def build_index(packed: list[bytes], weights: np.ndarray, held: np.ndarray) -> TermIndex:
+    vectors = ((t, unit_vector(t, n, weights)) for t, n in map(unpack, packed))
+    return TermIndex(vectors, len(packed), held)
+
+
+class PackedIndex(NamedTuple):
+    """Travels as packed texts and arrives as a TermIndex, which is many times larger."""
+
+    packed: list[bytes]
+    weights: np.ndarray
+    held: np.ndarray
+
+    def __reduce__(self) -> tuple:
+        return build_index, tuple(self)
+
+
 class Examples(NamedTuple):
-    """Labelled TF-IDF vectors as an inverted index in blocks; examples without any chosen term only count."""
+    """Labelled TF-IDF vectors and what is needed to make more of them."""
 
     terms: dict[str, int]
-    idf: np.ndarray
-    weights: np.ndarray  # example x term, rows of length 1
-    highest: np.ndarray  # block x term: the largest weight in each block's postings
+    weights: np.ndarray  # of each term
+    telling: np.ndarray  # whether a term is evidence of toxicity by itself
+    index: TermIndex | PackedIndex
     toxic: np.ndarray
     ids: np.ndarray
     rate: float  # share of toxic examples
-    rate_without: float  # the same among examples with no chosen term
-
-    def vector(self, counts: Counter) -> np.ndarray:
-        v = np.zeros(len(self.terms))
-        for term, n in counts.items():
-            v[self.terms[term]] = (1 + np.log(n)) * self.idf[self.terms[term]]
-        return v / (np.linalg.norm(v) or 1)
-
-    def nearest(self, vector: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-        """Places and cosines of the k nearest examples; of equally near ones, the first."""
-        used = np.flatnonzero(vector)
-        bounds = self.highest[:, used] @ vector[used]
-        places, cosines = np.empty(0, np.int64), np.empty(0)
-        for b in np.argsort(-bounds, kind="stable"):
-            if bounds[b] <= 0 or len(cosines) >= k and bounds[b] < cosines[-1] - 1e-12:
-                break
-            at = np.arange(b * BLOCK, min((b + 1) * BLOCK, len(self.weights)))
-            places = np.concatenate((places, at))
-            cosines = np.concatenate((cosines, self.weights[at][:, used] @ vector[used]))
-            order = np.lexsort((places, -np.round(cosines, 12)))[:k]
-            places, cosines = places[order], cosines[order]
-        return places[cosines > 0], cosines[cosines > 0]
-
-    def score(self, counts: Counter) -> tuple[float, list[int]]:
-        """Likelihood of the toxic label, and the ids of the neighbours that speak for it."""
-        if not counts:
-            return self.rate_without, []
-        places, cosines = self.nearest(self.vector(counts), NEIGHBOURS)
-        votes = cosines @ self.toxic[places] + PRIOR_WEIGHT * self.rate
-        return float(votes / (cosines.sum() + PRIOR_WEIGHT)), self.ids[places][self.toxic[places] == 1].tolist()
-
-
-def choose_terms(toxic: list[set[str]]) -> list[str]:
-    """Terms that cover the toxic examples, the one that covers most new ones first; shorter lists are more general."""
-    holders = defaultdict(set)
-    for i, terms in enumerate(toxic):
-        for t in terms:
-            holders[t].add(i)
-    chosen, uncovered = [], set(range(len(toxic)))
-    while holders:
-        best = max(holders, key=lambda t: (len(holders[t] & uncovered), not t.endswith("*"), t))
-        gain = holders.pop(best) & uncovered
-        if len(gain) < MIN_SUPPORT:
-            break
-        chosen.append(best)
-        uncovered -= gain
-        holders = {t: h for t, h in holders.items() if len(h & uncovered) >= MIN_SUPPORT}
-    return chosen
+
+    def score(self, texts: list[Counter]) -> Iterator[tuple[float, list[str], list[int]]]:
+        """For each text the likelihood of the toxic label, its telling terms and the ids of its toxic neighbours."""
+        numbers = [np.fromiter((self.terms[t] for t in c), np.int32, len(c)) for c in texts]
+        vectors = [(t, unit_vector(t, np.fromiter(c.values(), np.int32, len(c)), self.weights)) for t, c in zip(numbers, texts)]
+        for c, t, (places, cosines) in zip(texts, numbers, self.index.nearest(vectors, NEIGHBOURS)):
+            votes = cosines @ self.toxic[places] + PRIOR_WEIGHT * self.rate
+            telling = sorted(x for x, yes in zip(c, self.telling[t]) if yes) if self.telling[t].any() else []
+            yield float(votes / (cosines.sum() + PRIOR_WEIGHT)), telling, self.ids[places][self.toxic[places] == 1].tolist()
+
+
+def unit_vector(terms: np.ndarray, counts: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    """Weights of a text's terms, scaled to length 1."""
+    v = (1 + np.log(counts)) * weights[terms]
+    return (v / (np.linalg.norm(v) or 1)).astype(np.float32)
 
 
 def learn_examples(docs: DataFrame, labels: DataFrame, max_examples: int = MAX_EXAMPLES) -> Examples:
-    """Choose terms and build the index from ``docs`` (doc_id, text) with ``labels`` (doc_id, toxic 0/1), one example per distinct text."""
+    """Weigh the terms and build the index from ``docs`` (doc_id, text) with ``labels`` (doc_id, toxic 0/1), one example per distinct text."""
     chosen = labels.where("toxic IS NOT NULL").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
     chosen = chosen.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_examples)
     sample = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")  # at most max_examples small rows
@@ -123,56 +161,43 @@ def learn_examples(docs: DataFrame, labels: DataFrame, max_examples: int = MAX_E
 
     counts = sample.mapInPandas(count, "term string, toxic long, clean long").groupBy("term").agg(
         F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
-    promising = {r["term"]: i for i, r in enumerate(counts.where(
-        (F.col("toxic") >= MIN_SUPPORT) & (F.col("toxic") >= MIN_PRECISION * (F.col("toxic") + F.col("clean")))).orderBy("term").collect())}
-
-    def vectors(wanted: dict[str, int]) -> list:
-        def find(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-            for batch in in_slices(batches):
-                found = [text_terms(t, wanted) for t in batch["text"]]
-                yield pd.DataFrame({"doc_id": batch["doc_id"], "toxic": batch["toxic"], "terms": [list(c) for c in found],
-                                    "counts": [list(c.values()) for c in found]})
-        return sample.mapInPandas(find, "doc_id long, toxic int, terms array<string>, counts array<int>").orderBy("doc_id").collect()
-
-    chosen = choose_terms([set(r["terms"]) for r in vectors(promising) if r["toxic"] == 1])
-    terms = {t: i for i, t in enumerate(chosen)}
-    rows = vectors(terms)
-    with_terms = [r for r in rows if r["terms"]]
-    without = [r["toxic"] for r in rows if not r["terms"]]
-    holders = Counter(t for r in with_terms for t in r["terms"])
-    idf = np.array([np.log((1 + len(rows)) / (1 + holders[t])) + 1 for t in chosen])
-    rate = (sum(r["toxic"] for r in rows) + 0.5) / (len(rows) + 1)
-    empty = Examples(terms, idf, np.empty((0, len(terms))), np.empty((0, len(terms))), np.empty(0), np.empty(0), rate,
-                     (sum(without) + rate) / (len(without) + 1))
-    if not with_terms:
-        return empty
-    weights = np.array([empty.vector(Counter(dict(zip(r["terms"], r["counts"])))) for r in with_terms])
-    highest = np.array([weights[i:i + BLOCK].max(axis=0) for i in range(0, len(weights), BLOCK)])
-    return empty._replace(weights=weights, highest=highest, toxic=np.array([r["toxic"] for r in with_terms]),
-                          ids=np.array([-1 if r["doc_id"] is None else r["doc_id"] for r in with_terms]))
+    held = counts.where(F.col("toxic") + F.col("clean") >= MIN_SUPPORT).orderBy("term").toArrow()
+    terms = {t: i for i, t in enumerate(held["term"].to_pylist())}
+    toxic, clean = (held[c].to_numpy().astype(np.int64) for c in ("toxic", "clean"))
+    known = docs.sparkSession.sparkContext.broadcast(terms)
+
+    def number(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in in_slices(batches):
+            found = [text_terms(t, known.value) for t in batch["text"]]
+            yield pd.DataFrame({"doc_id": batch["doc_id"], "toxic": batch["toxic"], "packed": [
+                pack(np.fromiter((known.value[t] for t in c), np.int64, len(c)), np.fromiter(c.values(), np.int64, len(c))) for c in found]})
+
+    numbered = stored(sample.mapInPandas(number, "doc_id long, toxic int, packed binary"), "example-terms")
+    size, n_toxic = numbered.agg(F.count("*"), F.coalesce(F.sum("toxic"), F.lit(0))).first()
+    rate = (n_toxic + 0.5) / (size + 1)
+    odds = np.log((toxic + rate) / (clean + 1 - rate)) - np.log(rate / (1 - rate))
+    weights = (np.log((1 + size) / (1 + toxic + clean)) + 1) * np.abs(odds)
+    telling = (toxic >= MIN_SUPPORT) & (toxic >= MIN_PRECISION * (toxic + clean))
+    rows = numbered.orderBy("doc_id", "packed").collect()
+    return Examples(terms, weights, telling, PackedIndex([bytes(r["packed"]) for r in rows], weights, toxic + clean),
+                    np.array([r["toxic"] for r in rows], np.int64),
+                    np.array([-1 if r["doc_id"] is None else r["doc_id"] for r in rows], np.int64), rate)
 
 
 def score_toxicity(docs: DataFrame, examples: Examples) -> DataFrame:
     """Every row of ``docs`` (doc_id, text, any other columns) with its score and evidence.
 
     Returns doc_id, score (0 to 1), predicted (1 from TOXIC_SCORE on), and
-    the terms and toxic neighbours behind the score. NULL and empty texts
-    get the rate of examples without any telling term.
+    the telling terms and toxic neighbours behind the score. Texts without any
+    known term, such as NULL and empty ones, get the rate of all examples.
     """
     index = docs.sparkSession.sparkContext.broadcast(examples)
 
     def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        known: dict[tuple, tuple] = {}
         for batch in in_slices(batches):
-            found = [text_terms(t, index.value.terms) for t in batch["text"]]
-            keys = [tuple(sorted(c.items())) for c in found]
-            for key, c in zip(keys, found):
-                if key not in known:
-                    known[key] = index.value.score(c)
-            yield pd.DataFrame({"doc_id": batch["doc_id"], "score": [known[k][0] for k in keys],
-                                "terms": [[t for t, _ in k] for k in keys], "neighbours": [known[k][1] for k in keys]})
-            if len(known) > 100_000:
-                known = {}
+            found = list(index.value.score([text_terms(t, index.value.terms) for t in batch["text"]]))
+            yield pd.DataFrame({"doc_id": batch["doc_id"], "score": [s for s, _, _ in found],
+                                "terms": [t for _, t, _ in found], "neighbours": [n for _, _, n in found]})
 
     scored = docs.select("doc_id", "text").mapInPandas(score, "doc_id long, score double, terms array<string>, neighbours array<long>")
     return scored.select("doc_id", "score", (F.col("score") >= TOXIC_SCORE).cast("int").alias("predicted"), "terms", "neighbours")

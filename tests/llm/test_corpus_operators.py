@@ -132,15 +132,25 @@ def test_toxicity_holds_on_unseen_texts(spark):
     assert scores[205].terms and scores[205].neighbours
 
 
+def test_an_insult_counts_even_if_it_always_stood_beside_another(spark):
+    # "grumbag" and "snivelor" are made-up insults.
+    texts = [(i, prose(i, 40) + (" grumbag" + " snivelor" * (i % 2) if i % 5 == 0 else "")) for i in range(200)]
+    docs = documents(spark, [*texts, (300, prose(300, 40) + " snivelor"), (301, prose(301, 40))])
+    labels = docs.where("doc_id < 200").select("doc_id", F.when(F.col("doc_id") % 5 == 0, 1).otherwise(0).alias("toxic"))
+    scores = {r.doc_id: r for r in toxicity.score_toxicity(docs, toxicity.learn_examples(docs, labels)).collect()}
+    assert scores[300].predicted == 1 and "snivelor" in scores[300].terms and scores[301].predicted == 0
+
+
 def test_nearest_examples_are_exact():
     r = np.random.default_rng(1)
-    weights = r.random((500, 6)) * (r.random((500, 6)) > 0.6)
+    weights = r.random((500, 12)) * (r.random((500, 12)) > np.repeat([0.6, 0.95], 6))  # common and rare terms
     weights /= np.maximum(np.linalg.norm(weights, axis=1, keepdims=True), 1e-9)
-    highest = np.array([weights[i:i + toxicity.BLOCK].max(axis=0) for i in range(0, 500, toxicity.BLOCK)])
-    index = toxicity.Examples({}, np.ones(6), weights, highest, np.zeros(500), np.arange(500), 0.1, 0.1)
-    for q in weights[:40]:
+    vectors = [(np.flatnonzero(w), w[w > 0]) for w in weights]
+    index = toxicity.TermIndex(vectors, 500, (weights > 0).sum(axis=0))
+    assert 0 < len(index.rows) < 12
+    for q, (places, cosines) in zip(weights[:40], index.nearest(vectors[:40], 10)):
         if q.any():
-            assert np.allclose(index.nearest(q, 10)[1], np.sort(weights @ q)[::-1][:10])
+            assert np.allclose(cosines, np.sort(weights @ q)[::-1][:10], atol=1e-5) and np.allclose(weights[places] @ q, cosines, atol=1e-5)
 
 
 def test_page_text(spark):
