@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from homestat.llm.benchmark_overlap import find_overlaps
@@ -21,17 +21,27 @@ from homestat.llm.tables import may_be_in, read_table, stored
 from homestat.llm.toxicity import learn_from_tables, score_toxicity
 
 
-def without(docs: DataFrame, ids: DataFrame) -> DataFrame:
-    """``docs`` except the rows whose doc_id is in ``ids`` (doc_id); a NULL doc_id matches a NULL one."""
-    gone = stored(ids.select(F.col("doc_id").alias("gone_id")).distinct(), "dropped-documents")
-    doubtful = may_be_in(docs["doc_id"], gone, "gone_id")
-    return docs.where(~doubtful).unionByName(docs.where(doubtful).join(gone, F.col("doc_id").eqNullSafe(F.col("gone_id")), "left_anti"))
+def row_key() -> Column:
+    """Tells rows apart by doc_id and text, since a doc_id can be missing or repeated."""
+    return F.xxhash64("doc_id", "text")
+
+
+def by_key(docs: DataFrame) -> DataFrame:
+    """``docs`` with each row's key as its doc_id."""
+    return docs.select(row_key().alias("doc_id"), "text")
+
+
+def without(docs: DataFrame, keys: DataFrame) -> DataFrame:
+    """``docs`` except the rows whose key is in ``keys`` (doc_id, as named by ``by_key``)."""
+    gone = stored(keys.select(F.col("doc_id").alias("gone_key")).distinct(), "dropped-documents")
+    doubtful = may_be_in(row_key(), gone, "gone_key")
+    return docs.where(~doubtful).unionByName(docs.where(doubtful).join(gone, row_key() == F.col("gone_key"), "left_anti"))
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that are not predicted to be toxic."""
     examples = learn_from_tables(docs, read_table(spark, sf_dir, "labels"))
-    return without(docs, score_toxicity(docs, examples).where("predicted = 1"))
+    return without(docs, score_toxicity(by_key(docs), examples).where("predicted = 1"))
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -53,13 +63,23 @@ def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each group of near-duplicates: the one with the smallest doc_id. Empty texts are one group."""
-    return without(docs, link_documents(docs).where("NOT doc_id <=> class_id"))
+    """One document of each group of near-duplicates: the one with the smallest doc_id, a NULL one last. Empty texts are one group."""
+    linked = link_documents(by_key(docs)).where("n_links > 0").select(F.col("doc_id").alias("key"), "class_id").distinct()
+    rows = docs.select(row_key().alias("key"), F.col("doc_id").alias("its_id")).groupBy("key").agg(F.min("its_id").alias("its_id"), F.count("*").alias("n"))
+    members = stored(linked.join(rows, "key"), "near-duplicates")
+    first = F.min(F.struct(F.col("its_id").isNull().alias("last"), "its_id", "key", "n"))
+    kept = stored(members.groupBy("class_id").agg(first.alias("first")).select("first.key", "first.n"), "kept-documents")
+    rest = without(docs, members.join(kept, "key", "left_anti").select(F.col("key").alias("doc_id")))
+    repeated = kept.where("n > 1").select(F.col("key").alias("repeated_key"))
+    if repeated.isEmpty():
+        return rest
+    once = rest.join(repeated, row_key() == F.col("repeated_key"), "left_semi").dropDuplicates(["doc_id", "text"])
+    return rest.join(repeated, row_key() == F.col("repeated_key"), "left_anti").unionByName(once)
 
 
 def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents without any benchmark passage."""
-    return without(docs, find_overlaps(docs, read_table(spark, sf_dir, "benchmark")))
+    return without(docs, find_overlaps(by_key(docs), read_table(spark, sf_dir, "benchmark")))
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from homestat.llm import (benchmark_overlap, bpe, chat_perspectives, exact_dedup, line_dedup, near_duplicates, personal_data,
                           site_trees, toxicity, url_rules)
 from homestat.llm.word_hashes import ngram_set
@@ -179,6 +180,20 @@ def test_every_speaker_gets_a_view(spark):
     assert "<|im_start|>user name=bob\n<|im_end|>" in text
 
 
+def test_rows_without_or_with_the_same_doc_id_are_dropped_one_by_one(spark, scratch):
+    item, near = prose(40, 30), prose(41, 100)
+    spark.createDataFrame([(1, item)], "item_id long, text string").write.parquet(f"{scratch}/benchmark.parquet")
+    clean = [(None, prose(42, 50)), (7, prose(43, 50))]
+    docs = documents(spark, [*clean, (None, item), (7, "so " + item)])
+    kept = corpus_pipeline.drop_benchmark_passages(spark, docs, scratch).collect()
+    assert {(r.doc_id, r.text) for r in kept} == set(clean)
+    copies = [(None, near), (None, near + " end"), (None, near + " end"), (7, prose(44, 60)), (7, prose(44, 60) + " end")]
+    kept = corpus_pipeline.drop_near_duplicates(spark, documents(spark, [*clean, *copies]), scratch).collect()
+    assert len(kept) == 4 and set(clean) < {(r.doc_id, r.text) for r in kept}
+    kept = corpus_pipeline.drop_near_duplicates(spark, documents(spark, [(3, near), (3, near), (4, near + " end"), (None, "so " + near)]), scratch).collect()
+    assert [(r.doc_id, r.text) for r in kept] == [(3, near)]
+
+
 def test_empty_tables(spark):
     none = documents(spark, [])
     assert exact_dedup.find_exact_copies(none).count() == 0
