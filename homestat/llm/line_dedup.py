@@ -1,7 +1,8 @@
 """Remove passages that an earlier document already has, line by line.
 
-Every line is linked to the first document that holds it. A later document is
-then aligned with each of these partners by patience diff: lines that occur
+Every line is linked to the first document that holds it, and so is every run
+of lines that is just long enough to be removed: its lines may each have stood
+alone in other documents before. A later document is then aligned with each of these partners by patience diff: lines that occur
 once in both are matched in order, and the gaps between them are aligned in the
 same way. Aligned blocks of enough words are deleted from the later document.
 
@@ -17,13 +18,17 @@ from collections import Counter, defaultdict
 from collections.abc import Iterator, Sequence
 from itertools import pairwise
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from homestat.llm.tables import may_be_in, read_table, stored
+from homestat.llm.word_hashes import mix
 
 MIN_BLOCK_WORDS = 20
+_STEP = np.uint64(0x9E3779B97F4A7C15)
+_BACK = np.uint64(pow(0x9E3779B97F4A7C15, -1, 2**64))  # undoes a multiplication by _STEP
 
 
 def _in_order(pairs: list[tuple[int, int]]) -> list[tuple[int, int]]:
@@ -91,6 +96,21 @@ def repeated_lines(earlier: Sequence, later: Sequence, words: Sequence[int], min
     return [j for lines in blocks.values() if sum(words[j] for j in lines) >= min_words for j in lines]
 
 
+def line_runs(lines: np.ndarray, words: np.ndarray, min_words: int) -> np.ndarray:
+    """Hashes of the shortest runs of two or more lines with ``min_words`` words, from each line on and up to each line."""
+    n = len(lines)
+    total = np.concatenate(([0], np.cumsum(words, dtype=np.int64)))
+    places = np.flatnonzero(np.asarray(words) > 0)
+    ends = np.searchsorted(total, total[places] + min_words)
+    starts = np.searchsorted(total, total[places + 1] - min_words, side="right") - 1
+    start, end = np.concatenate((places, starts)), np.concatenate((ends, places + 1))
+    fits = (start >= 0) & (end <= n) & (end - start > 1)
+    start, end = start[fits], end[fits]
+    powers, inverse = (np.cumprod(np.append(np.uint64(1), np.full(n, x)), dtype=np.uint64) for x in (_STEP, _BACK))
+    sums = np.concatenate((np.zeros(1, np.uint64), np.cumsum(np.asarray(lines).astype(np.int64).view(np.uint64) * powers[:n], dtype=np.uint64)))
+    return np.unique(mix((sums[end] - sums[start]) * inverse[start])).view(np.int64)
+
+
 def remove_repeated_lines(docs: DataFrame, min_words: int = MIN_BLOCK_WORDS) -> DataFrame:
     """``docs`` (doc_id, text, any other columns) without passages that a document of smaller doc_id has.
 
@@ -101,15 +121,20 @@ def remove_repeated_lines(docs: DataFrame, min_words: int = MIN_BLOCK_WORDS) ->
     text = F.coalesce("text", F.lit(""))
     keyed = docs.select("doc_id", "text", F.struct("doc_id", F.xxhash64(text).alias("hash")).alias("doc"))
     lines = F.split(text, "\n")
-    lined = stored(keyed.select(
+
+    @F.pandas_udf("array<long>")
+    def runs(lines: pd.Series, words: pd.Series) -> pd.Series:
+        return pd.Series([line_runs(x, w, min_words) for x, w in zip(lines, words)], dtype=object)
+
+    lined = keyed.select(
         "doc", F.transform(lines, lambda x: F.xxhash64(x)).alias("lines"),
-        F.transform(lines, lambda x: F.when(x == "", 0).otherwise(F.length(x) - F.length(F.replace(x, F.lit(" "), F.lit(""))) + 1)).alias("words")),
-        "document-lines")
-    holders = lined.select("doc", F.explode(F.array_distinct("lines")).alias("line"))
+        F.transform(lines, lambda x: F.when(x == "", 0).otherwise(F.length(x) - F.length(F.replace(x, F.lit(" "), F.lit(""))) + 1)).alias("words"))
+    lined = stored(lined.withColumn("runs", runs("lines", "words")), "document-lines")
+    holders = lined.select("doc", F.explode(F.array_distinct(F.concat("lines", "runs"))).alias("line"))
     firsts = holders.groupBy("line").agg(F.min("doc").alias("first"), F.max("doc").alias("last")).where("first < last").drop("last")
     pairs = holders.join(firsts, "line").where("first < doc").select("first", "doc").distinct()
     aligned = (pairs.join(lined.select(F.col("doc").alias("first"), F.col("lines").alias("earlier")).dropDuplicates(["first"]), "first")
-               .join(lined.dropDuplicates(["doc"]), "doc").select("doc", "earlier", "lines", "words"))
+               .join(lined.drop("runs").dropDuplicates(["doc"]), "doc").select("doc", "earlier", "lines", "words"))
 
     def align(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:

@@ -114,6 +114,21 @@ def test_repeated_passages_leave_the_later_document(spark):
     assert found[5][1] >= 4
 
 
+def test_passages_are_found_whose_lines_stood_alone_before(spark):
+    lines = [prose(i, 8) for i in range(50, 54)]
+    texts = [*enumerate(lines), (10, "\n".join(["a", *lines, "b"])), (11, "\n".join(["c", *lines, "d"]))]
+    found = {r.doc_id: (r.text, r.lines_removed) for r in line_dedup.remove_repeated_lines(documents(spark, texts)).collect()}
+    assert found[10] == (texts[4][1], 0) and found[11] == ("c\nd", 4)
+
+
+def test_line_runs_match_wherever_they_stand():
+    lines, words = np.array([-5, 7, 9, 2**62, 3]), np.array([8, 8, 8, 25, 1])
+    runs = set(line_dedup.line_runs(lines, words, 20).tolist())
+    assert runs & set(line_dedup.line_runs(np.array([1, 1, -5, 7, 9]), np.array([2, 0, 8, 8, 8]), 20).tolist())
+    assert not runs & set(line_dedup.line_runs(np.array([7, -5, 9]), np.array([8, 8, 8]), 20).tolist())
+    assert not len(line_dedup.line_runs(lines[:2], words[:2], 20)) and not len(line_dedup.line_runs(lines[:0], words[:0], 20))
+
+
 def test_patience_diff_pairs_equal_lines_in_order():
     r = random.Random(4)
     for _ in range(300):
