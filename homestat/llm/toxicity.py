@@ -4,7 +4,8 @@ Texts become TF-IDF vectors over every word and word beginning that several
 labelled examples hold. A term also counts by how much its share of toxic
 examples differs from the average, so one insult outweighs many plain words
 and no insult is lost because it stood beside another one. The labelled
-vectors are kept in an inverted index, and the neighbours found are exact.
+vectors are kept in a block-max inverted index: upper bounds per block of
+examples rule out most of them, and the neighbours found are exact.
 
 Neighbours vote with their cosine as weight. The vote is weighed against the
 share of toxic texts among all examples, so weak evidence stays near that share.
@@ -30,132 +31,200 @@ NEIGHBOURS = 15
 PRIOR_WEIGHT = 1.0
 MIN_SUPPORT = 3  # examples that must hold a term
 MIN_PRECISION = 0.7  # of the examples with a term, the share that is toxic if it is named as evidence
-COMMON = 0.08  # share of the examples from which on a term's weights are kept as a full row
 TOXIC_SCORE = 0.7
 STEMS = (4, 5, 6)
 _WORD = re.compile(r"[^\W\d_]+")
+MAX_COUNT = 255  # more occurrences of a term in one text count as this many
+_BY_COUNT = np.concatenate(([0], 1 + np.log(np.arange(1, MAX_COUNT + 1)))).astype(np.float32)
+KNOWN_WORDS = 100_000  # whose terms a task remembers
 
+# How the index treats a term, by the number of examples that hold it. Results do not depend on it.
+COMMON = 0.12  # from this share on: a full row of weights
+RARE = 200  # up to this number: always read
+BLOCKS = 512  # groups of examples for which the largest weight of every other term is kept
 
-def text_terms(text: str | None, wanted: dict[str, int] | None = None) -> Counter:
-    """How often each word and word beginning (marked by a star) occurs; only the ``wanted`` ones if given."""
-    found: Counter = Counter()
-    for word, n in Counter(_WORD.findall((text or "").lower())).items():
-        for term in (word, *[word[:k] + "*" for k in STEMS if len(word) >= k]):
-            if wanted is None or term in wanted:
-                found[term] += n
-    return found
+
+def word_terms(word: str) -> list[str]:
+    """A word and its beginnings, which are marked by a star."""
+    return [word, *[word[:k] + "*" for k in STEMS if len(word) >= k]]
+
+
+def count_words(text: str | None) -> Counter:
+    return Counter(_WORD.findall((text or "").lower()))
+
+
+class Vocabulary(dict):
+    """The numbers of the known terms of each word, worked out when a word is first met."""
+
+    def __init__(self, terms: dict[str, int]):
+        super().__init__()
+        self.terms = terms
+
+    def __missing__(self, word: str) -> tuple[int, ...]:
+        if len(self) >= KNOWN_WORDS:
+            self.clear()
+        self[word] = numbers = tuple(self.terms[t] for t in word_terms(word) if t in self.terms)
+        return numbers
+
+    def read(self, text: str | None) -> tuple[np.ndarray, np.ndarray]:
+        """Numbers of a text's known terms, ascending, and how often each occurs."""
+        found: Counter = Counter()
+        for word, n in count_words(text).items():
+            for t in self[word]:
+                found[t] += n
+        terms, counts = np.fromiter(found.keys(), np.int32, len(found)), np.fromiter(found.values(), np.int64, len(found))
+        order = np.argsort(terms)
+        return terms[order], np.minimum(counts[order], MAX_COUNT).astype(np.uint8)
+
+
+def _ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """All places in the ranges that begin at ``starts``, one range after the other."""
+    return np.arange(lengths.sum()) + np.repeat(starts - np.cumsum(lengths) + lengths, lengths)
 
 
 class TermIndex:
-    """Example vectors by term: full rows for common terms, lists of holders for the others."""
-
-    def __init__(self, vectors: Iterable[tuple[np.ndarray, np.ndarray]], size: int, held: np.ndarray):
-        """``vectors`` are ``size`` pairs of term numbers and weights, of length 1; ``held`` has each term's number of holders."""
-        self.size = size
-        common = np.flatnonzero(held > COMMON * size)
-        self.row = np.full(len(held), -1, np.int32)
-        self.row[common] = np.arange(len(common))
-        self.rows = np.zeros((len(common), size), np.float32)
+    """Block-max index of labelled texts, for the exact nearest ones by cosine.
+
+    Examples are ordered by length, so that the weights inside a block are much
+    alike. Rows of common terms and lists of rare ones are always added up. For
+    the terms in between, a block's largest weights give an upper bound, and the
+    real weights are read only for examples whose bound reaches the k-th best
+    cosine found so far.
+    """
+
+    def __init__(self, texts: list[bytes], weights: np.ndarray, held: np.ndarray):
+        """``texts`` are packed terms and counts; ``held`` has each term's number of examples."""
+        self.size, self.weights = len(texts), weights.astype(np.float32)
+        self.place = np.argsort([len(t) for t in texts], kind="stable")
+        common, middle = np.flatnonzero(held > COMMON * self.size), np.flatnonzero((held > RARE) & (held <= COMMON * self.size))
+        self.row, self.number = np.full(len(held), -1, np.int32), np.full(len(held), -1, np.int32)
+        self.row[common], self.number[middle] = np.arange(len(common)), np.arange(len(middle))
+        self.rows = np.zeros((len(common), self.size), np.float32)
+        self.largest = np.zeros((len(middle), BLOCKS), np.float32)
+        self.edges = np.arange(BLOCKS + 1) * self.size // BLOCKS
+        block = np.repeat(np.arange(BLOCKS), np.diff(self.edges))
+        self.scale = np.zeros(self.size, np.float32)  # makes an example's vector one of length 1
+        # Terms without a row: the examples that hold them by term, and the middle terms by example.
         self.lengths = np.where(self.row < 0, held, 0)
         self.starts = np.cumsum(self.lengths) - self.lengths
-        self.holders = np.zeros(self.lengths.sum(), np.int32)
-        self.weights = np.zeros(self.lengths.sum(), np.float32)
+        self.holders, self.counts = np.zeros(self.lengths.sum(), np.int32), np.zeros(self.lengths.sum(), np.uint8)
+        self.own_terms, self.own_counts = np.zeros(held[middle].sum(), np.int32), np.zeros(held[middle].sum(), np.uint8)
+        self.own = np.zeros(self.size + 1, np.int64)
         free = self.starts.copy()
-        for i, (terms, weights) in enumerate(vectors):
+        for i, k in enumerate(self.place):
+            terms, counts = unpack(texts[k])
+            values = _BY_COUNT[counts]
+            self.scale[i] = 1 / (np.linalg.norm(values * self.weights[terms]) or 1)
             full = self.row[terms] >= 0
-            self.rows[self.row[terms[full]], i] = weights[full]
+            self.rows[self.row[terms[full]], i] = values[full] * self.weights[terms[full]] * self.scale[i]
             at = free[terms[~full]]
-            self.holders[at], self.weights[at] = i, weights[~full]
+            self.holders[at], self.counts[at] = i, counts[~full]
             free[terms[~full]] += 1
-
-    def cosines(self, vectors: list[tuple[np.ndarray, np.ndarray]]) -> np.ndarray:
-        """Cosine of each vector with every example."""
-        common = np.zeros((len(vectors), len(self.rows)), np.float32)
-        for i, (terms, weights) in enumerate(vectors):
+            mine = self.number[terms] >= 0
+            number, upto = self.number[terms[mine]], self.own[i] + mine.sum()
+            self.own_terms[self.own[i]:upto], self.own_counts[self.own[i]:upto], self.own[i + 1] = number, counts[mine], upto
+            self.largest[number, block[i]] = np.maximum(self.largest[number, block[i]], values[mine] * self.scale[i])
+
+    def _add_lists(self, terms: np.ndarray, weights: np.ndarray) -> np.ndarray:
+        """What ``terms`` add to the cosine of every example, read from the lists of their holders."""
+        n = self.lengths[terms]
+        at = _ranges(self.starts[terms], n)
+        return np.bincount(self.holders[at], _BY_COUNT[self.counts[at]] * np.repeat(weights, n), self.size) * self.scale
+
+    def _add_own(self, examples: np.ndarray, weights: np.ndarray) -> np.ndarray:
+        """What the middle terms, with ``weights`` by number, add to the cosines of some ``examples``."""
+        n = self.own[examples + 1] - self.own[examples]
+        at = _ranges(self.own[examples], n)
+        products = np.append(weights[self.own_terms[at]] * _BY_COUNT[self.own_counts[at]], np.float32(0))
+        return np.where(n > 0, np.add.reduceat(products, np.cumsum(n) - n), 0) * self.scale[examples]
+
+    def nearest(self, texts: list[tuple[np.ndarray, np.ndarray]], k: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """For each text, places and cosines of the k nearest examples; of equally near ones, the first."""
+        vectors, common = [], np.zeros((len(texts), len(self.rows)), np.float32)
+        for i, (terms, counts) in enumerate(texts):
+            v = _BY_COUNT[counts] * self.weights[terms]
+            v /= np.linalg.norm(v) or 1
             full = self.row[terms] >= 0
-            common[i, self.row[terms[full]]] = weights[full]
-        out = common @ self.rows
-        for i, (terms, weights) in enumerate(vectors):
-            n = self.lengths[terms]
-            at = np.arange(n.sum()) + np.repeat(self.starts[terms] - np.cumsum(n) + n, n)
-            out[i] += np.bincount(self.holders[at], self.weights[at] * np.repeat(weights, n), self.size)
-        return out
-
-    def nearest(self, vectors: list[tuple[np.ndarray, np.ndarray]], k: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """For each vector, places and cosines of the k nearest examples; of equally near ones, the first."""
-        for cosines in self.cosines(vectors):
-            least = np.partition(cosines, -k)[-k] if k < self.size else 0
-            places = np.flatnonzero(cosines >= max(least - 1e-5, 1e-6))
-            places = places[np.lexsort((places, -np.round(cosines[places], 5)))[:k]]
-            yield places, cosines[places]
+            common[i, self.row[terms[full]]] = v[full]
+            vectors.append((terms[~full], v[~full] * self.weights[terms[~full]]))
+        for cosines, (terms, weights) in zip(common @ self.rows, vectors):
+            middle = self.number[terms] >= 0
+            numbers = self.number[terms[middle]]
+            cosines = cosines + self._add_lists(terms[~middle], weights[~middle])
+            bound = cosines + np.repeat(weights[middle] @ self.largest[numbers], np.diff(self.edges)) + 1e-5
+            by_number = np.zeros(len(self.largest), np.float32)
+            by_number[numbers] = weights[middle]
+            # The most promising examples show what the k-th best cosine is at least.
+            some = np.argpartition(bound, -4 * k)[-4 * k:] if 4 * k < self.size else np.arange(self.size)
+            first = cosines[some] + self._add_own(some, by_number)
+            least = np.partition(first, -k)[-k] if k < len(first) else 0
+            left = np.flatnonzero(bound >= max(least - 1e-5, 1e-6))
+            if len(left) * 20 > self.size:
+                cosines = (cosines + self._add_lists(terms[middle], weights[middle]))[left]
+            else:
+                cosines = cosines[left] + self._add_own(left, by_number)
+            least = np.partition(cosines, -k)[-k] if k < len(cosines) else 0
+            near = cosines >= max(least - 1e-5, 1e-6)
+            places, cosines = self.place[left[near]], cosines[near]
+            best = np.lexsort((places, -np.round(cosines, 5)))[:k]
+            yield places[best], cosines[best]
 
 
 def pack(terms: np.ndarray, counts: np.ndarray) -> bytes:
-    """A text's term numbers and counts in few bytes."""
-    order = np.argsort(terms)
-    return zlib.compress(np.stack((np.diff(terms[order], prepend=0), counts[order])).astype(np.int32).tobytes(), 1)
+    """A text's ascending term numbers and counts in few bytes."""
+    return zlib.compress(np.diff(terms, prepend=0).astype(np.int32).tobytes() + counts.tobytes(), 1)
 
 
 def unpack(packed: bytes) -> tuple[np.ndarray, np.ndarray]:
-    steps, counts = np.frombuffer(zlib.decompress(packed), np.int32).reshape(2, -1)
-    return np.cumsum(steps), counts
-
-
-def build_index(packed: list[bytes], weights: np.ndarray, held: np.ndarray) -> TermIndex:
-    vectors = ((t, unit_vector(t, n, weights)) for t, n in map(unpack, packed))
-    return TermIndex(vectors, len(packed), held)
+    data = zlib.decompress(packed)
+    n = len(data) // 5
+    return np.cumsum(np.frombuffer(data, np.int32, n)), np.frombuffer(data, np.uint8, n, 4 * n)
 
 
 class PackedIndex(NamedTuple):
     """Travels as packed texts and arrives as a TermIndex, which is many times larger."""
 
-    packed: list[bytes]
+    texts: list[bytes]
     weights: np.ndarray
     held: np.ndarray
 
     def __reduce__(self) -> tuple:
-        return build_index, tuple(self)
+        return TermIndex, tuple(self)
 
 
 class Examples(NamedTuple):
     """Labelled TF-IDF vectors and what is needed to make more of them."""
 
     terms: dict[str, int]
-    weights: np.ndarray  # of each term
-    telling: np.ndarray  # whether a term is evidence of toxicity by itself
+    telling: dict[int, str]  # terms that are evidence of toxicity by themselves
     index: TermIndex | PackedIndex
     toxic: np.ndarray
     ids: np.ndarray
     rate: float  # share of toxic examples
 
-    def score(self, texts: list[Counter]) -> Iterator[tuple[float, list[str], list[int]]]:
+    def score(self, texts: list[tuple[np.ndarray, np.ndarray]]) -> Iterator[tuple[float, list[str], list[int]]]:
         """For each text the likelihood of the toxic label, its telling terms and the ids of its toxic neighbours."""
-        numbers = [np.fromiter((self.terms[t] for t in c), np.int32, len(c)) for c in texts]
-        vectors = [(t, unit_vector(t, np.fromiter(c.values(), np.int32, len(c)), self.weights)) for t, c in zip(numbers, texts)]
-        for c, t, (places, cosines) in zip(texts, numbers, self.index.nearest(vectors, NEIGHBOURS)):
+        for (terms, _), (places, cosines) in zip(texts, self.index.nearest(texts, NEIGHBOURS)):
             votes = cosines @ self.toxic[places] + PRIOR_WEIGHT * self.rate
-            telling = sorted(x for x, yes in zip(c, self.telling[t]) if yes) if self.telling[t].any() else []
+            telling = sorted(self.telling[t] for t in self.telling.keys() & terms.tolist())
             yield float(votes / (cosines.sum() + PRIOR_WEIGHT)), telling, self.ids[places][self.toxic[places] == 1].tolist()
 
 
-def unit_vector(terms: np.ndarray, counts: np.ndarray, weights: np.ndarray) -> np.ndarray:
-    """Weights of a text's terms, scaled to length 1."""
-    v = (1 + np.log(counts)) * weights[terms]
-    return (v / (np.linalg.norm(v) or 1)).astype(np.float32)
-
-
 def learn_examples(docs: DataFrame, labels: DataFrame, max_examples: int = MAX_EXAMPLES) -> Examples:
-    """Weigh the terms and build the index from ``docs`` (doc_id, text) with ``labels`` (doc_id, toxic 0/1), one example per distinct text."""
+    """Weigh the terms and build the index from ``docs`` (doc_id, text) with ``labels`` (doc_id, toxic 0/1), one example per distinct text.
+
+    A text that is labelled both ways counts as toxic.
+    """
     chosen = labels.where("toxic IS NOT NULL").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
     chosen = chosen.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_examples)
     sample = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")  # at most max_examples small rows
-    sample = stored(sample.dropDuplicates(["text"]), "labelled-examples")
+    sample = stored(sample.groupBy("text").agg(F.min("doc_id").alias("doc_id"), F.max("toxic").alias("toxic")), "labelled-examples")
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             by = {0: Counter(), 1: Counter()}
             for text, toxic in zip(batch["text"], batch["toxic"]):
-                by[int(toxic)].update(text_terms(text).keys())
+                by[int(toxic)].update({t for word in count_words(text) for t in word_terms(word)})
             yield pd.DataFrame([(t, n, by[0][t]) for t, n in by[1].items()], columns=["term", "toxic", "clean"])
             yield pd.DataFrame([(t, 0, n) for t, n in by[0].items() if t not in by[1]], columns=["term", "toxic", "clean"])
 
@@ -167,10 +236,9 @@ def learn_examples(docs: DataFrame, labels: DataFrame, max_examples: int = MAX_E
     known = docs.sparkSession.sparkContext.broadcast(terms)
 
     def number(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        vocabulary = Vocabulary(known.value)
         for batch in in_slices(batches):
-            found = [text_terms(t, known.value) for t in batch["text"]]
-            yield pd.DataFrame({"doc_id": batch["doc_id"], "toxic": batch["toxic"], "packed": [
-                pack(np.fromiter((known.value[t] for t in c), np.int64, len(c)), np.fromiter(c.values(), np.int64, len(c))) for c in found]})
+            yield batch[["doc_id", "toxic"]].assign(packed=[pack(*vocabulary.read(t)) for t in batch["text"]])
 
     numbered = stored(sample.mapInPandas(number, "doc_id long, toxic int, packed binary"), "example-terms")
     size, n_toxic = numbered.agg(F.count("*"), F.coalesce(F.sum("toxic"), F.lit(0))).first()
@@ -179,7 +247,7 @@ def learn_examples(docs: DataFrame, labels: DataFrame, max_examples: int = MAX_E
     weights = (np.log((1 + size) / (1 + toxic + clean)) + 1) * np.abs(odds)
     telling = (toxic >= MIN_SUPPORT) & (toxic >= MIN_PRECISION * (toxic + clean))
     rows = numbered.orderBy("doc_id", "packed").collect()
-    return Examples(terms, weights, telling, PackedIndex([bytes(r["packed"]) for r in rows], weights, toxic + clean),
+    return Examples(terms, {i: t for t, i in terms.items() if telling[i]}, PackedIndex([bytes(r["packed"]) for r in rows], weights, toxic + clean),
                     np.array([r["toxic"] for r in rows], np.int64),
                     np.array([-1 if r["doc_id"] is None else r["doc_id"] for r in rows], np.int64), rate)
 
@@ -194,8 +262,9 @@ def score_toxicity(docs: DataFrame, examples: Examples) -> DataFrame:
     index = docs.sparkSession.sparkContext.broadcast(examples)
 
     def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        vocabulary = Vocabulary(index.value.terms)
         for batch in in_slices(batches):
-            found = list(index.value.score([text_terms(t, index.value.terms) for t in batch["text"]]))
+            found = list(index.value.score([vocabulary.read(t) for t in batch["text"]]))
             yield pd.DataFrame({"doc_id": batch["doc_id"], "score": [s for s, _, _ in found],
                                 "terms": [t for _, t, _ in found], "neighbours": [n for _, _, n in found]})
 

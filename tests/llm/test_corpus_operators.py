@@ -157,16 +157,28 @@ def test_an_insult_counts_even_if_it_always_stood_beside_another(spark):
     assert scores[300].predicted == 1 and "snivelor" in scores[300].terms and scores[301].predicted == 0
 
 
-def test_nearest_examples_are_exact():
+def test_nearest_examples_are_exact(monkeypatch):
+    monkeypatch.setattr(toxicity, "RARE", 20)
     r = np.random.default_rng(1)
-    weights = r.random((500, 12)) * (r.random((500, 12)) > np.repeat([0.6, 0.95], 6))  # common and rare terms
-    weights /= np.maximum(np.linalg.norm(weights, axis=1, keepdims=True), 1e-9)
-    vectors = [(np.flatnonzero(w), w[w > 0]) for w in weights]
-    index = toxicity.TermIndex(vectors, 500, (weights > 0).sum(axis=0))
-    assert 0 < len(index.rows) < 12
-    for q, (places, cosines) in zip(weights[:40], index.nearest(vectors[:40], 10)):
-        if q.any():
-            assert np.allclose(cosines, np.sort(weights @ q)[::-1][:10], atol=1e-5) and np.allclose(weights[places] @ q, cosines, atol=1e-5)
+    counts = r.integers(1, 9, (900, 60)) * (r.random((900, 60)) < np.repeat([0.3, 0.06, 0.01], 20))  # common, middle and rare terms
+    counts[5] = counts[700]
+    weights, held = r.random(60) + 0.1, (counts > 0).sum(axis=0)
+    texts = [(np.flatnonzero(c), c[c > 0].astype(np.uint8)) for c in counts]
+    index = toxicity.TermIndex([toxicity.pack(*t) for t in texts], weights, held)
+    assert len(index.rows) and len(index.largest) and (held <= 20).any()
+    vectors = np.where(counts > 0, 1 + np.log(np.maximum(counts, 1)), 0) * weights
+    vectors /= np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-9)
+    for q, (places, cosines) in zip(vectors, index.nearest(texts, 10)):
+        expected = np.sort(vectors @ q)[::-1][:10]
+        assert np.allclose(cosines, expected[expected > 1e-6], atol=2e-5) and np.allclose(vectors[places] @ q, cosines, atol=2e-5)
+
+
+def test_a_text_labelled_both_ways_counts_as_toxic(spark):
+    texts = [(i, prose(i, 30) + (" grumbag" if i % 5 == 0 else "")) for i in range(60)]  # "grumbag" is a made-up insult
+    docs = documents(spark, [*texts, (100, texts[0][1]), (101, texts[5][1])])
+    labels = docs.select("doc_id", F.when((F.col("doc_id") % 5 == 0) & (F.col("doc_id") < 100), 1).otherwise(0).alias("toxic"))
+    learnt = toxicity.learn_examples(docs, labels)
+    assert len(learnt.toxic) == 60 and learnt.toxic.sum() == 12
 
 
 def test_page_text(spark):
