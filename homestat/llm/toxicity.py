@@ -16,7 +16,8 @@ from __future__ import annotations
 import re
 import zlib
 from collections import Counter
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
+from itertools import chain
 from typing import NamedTuple
 
 import numpy as np
@@ -41,6 +42,7 @@ KNOWN_WORDS = 100_000  # whose terms a task remembers
 # How the index treats a term, by the number of examples that hold it. Results do not depend on it.
 COMMON = 0.12  # from this share on: a full row of weights
 RARE = 200  # up to this number: always read
+MANY = 20  # one example in so many is compared one by one; of more, whole lists are added up
 BLOCKS = 512  # groups of examples for which the largest weight of every other term is kept
 
 
@@ -68,13 +70,15 @@ class Vocabulary(dict):
 
     def read(self, text: str | None) -> tuple[np.ndarray, np.ndarray]:
         """Numbers of a text's known terms, ascending, and how often each occurs."""
-        found: Counter = Counter()
-        for word, n in count_words(text).items():
-            for t in self[word]:
-                found[t] += n
-        terms, counts = np.fromiter(found.keys(), np.int32, len(found)), np.fromiter(found.values(), np.int64, len(found))
+        words = count_words(text)
+        found = [self[word] for word in words]
+        terms = np.fromiter(chain.from_iterable(found), np.int32)
+        counts = np.repeat(np.fromiter(words.values(), np.int64, len(words)), list(map(len, found)))
         order = np.argsort(terms)
-        return terms[order], np.minimum(counts[order], MAX_COUNT).astype(np.uint8)
+        terms = terms[order]
+        first = np.flatnonzero(np.diff(terms, prepend=-1))  # words that begin alike share terms
+        counts = np.add.reduceat(counts[order], first) if len(first) else counts
+        return terms[first], np.minimum(counts, MAX_COUNT).astype(np.uint8)
 
 
 def _ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
@@ -89,7 +93,8 @@ class TermIndex:
     alike. Rows of common terms and lists of rare ones are always added up. For
     the terms in between, a block's largest weights give an upper bound, and the
     real weights are read only for examples whose bound reaches the k-th best
-    cosine found so far.
+    cosine found so far. If those are many, the lists that tell most for their
+    length are added up first.
     """
 
     def __init__(self, texts: list[bytes], weights: np.ndarray, held: np.ndarray):
@@ -107,8 +112,8 @@ class TermIndex:
         # Terms without a row: the examples that hold them by term, and the middle terms by example.
         self.lengths = np.where(self.row < 0, held, 0)
         self.starts = np.cumsum(self.lengths) - self.lengths
-        self.holders, self.counts = np.zeros(self.lengths.sum(), np.int32), np.zeros(self.lengths.sum(), np.uint8)
-        self.own_terms, self.own_counts = np.zeros(held[middle].sum(), np.int32), np.zeros(held[middle].sum(), np.uint8)
+        self.holders, self.counts = np.zeros(self.lengths.sum(), np.min_scalar_type(self.size)), np.zeros(self.lengths.sum(), np.uint8)
+        self.own_terms, self.own_counts = np.zeros(held[middle].sum(), np.min_scalar_type(len(middle))), np.zeros(held[middle].sum(), np.uint8)
         self.own = np.zeros(self.size + 1, np.int64)
         free = self.starts.copy()
         for i, k in enumerate(self.place):
@@ -124,6 +129,7 @@ class TermIndex:
             number, upto = self.number[terms[mine]], self.own[i] + mine.sum()
             self.own_terms[self.own[i]:upto], self.own_counts[self.own[i]:upto], self.own[i + 1] = number, counts[mine], upto
             self.largest[number, block[i]] = np.maximum(self.largest[number, block[i]], values[mine] * self.scale[i])
+        self.use = self.largest.mean(axis=1) / np.maximum(held[middle], 1)  # how much a list tells for its length
 
     def _add_lists(self, terms: np.ndarray, weights: np.ndarray) -> np.ndarray:
         """What ``terms`` add to the cosine of every example, read from the lists of their holders."""
@@ -149,26 +155,37 @@ class TermIndex:
             vectors.append((terms[~full], v[~full] * self.weights[terms[~full]]))
         for cosines, (terms, weights) in zip(common @ self.rows, vectors):
             middle = self.number[terms] >= 0
-            numbers = self.number[terms[middle]]
             cosines = cosines + self._add_lists(terms[~middle], weights[~middle])
-            bound = cosines + np.repeat(weights[middle] @ self.largest[numbers], np.diff(self.edges)) + 1e-5
-            by_number = np.zeros(len(self.largest), np.float32)
-            by_number[numbers] = weights[middle]
-            # The most promising examples show what the k-th best cosine is at least.
-            some = np.argpartition(bound, -4 * k)[-4 * k:] if 4 * k < self.size else np.arange(self.size)
-            first = cosines[some] + self._add_own(some, by_number)
-            least = np.partition(first, -k)[-k] if k < len(first) else 0
-            left = np.flatnonzero(bound >= max(least - 1e-5, 1e-6))
-            if len(left) * 20 > self.size:
-                cosines = (cosines + self._add_lists(terms[middle], weights[middle]))[left]
-            else:
-                cosines = cosines[left] + self._add_own(left, by_number)
+            terms, weights = terms[middle], weights[middle]
+            order = np.argsort(-weights * self.use[self.number[terms]])
+            left, cosines = self._finish(cosines, terms[order], weights[order], k)
             least = np.partition(cosines, -k)[-k] if k < len(cosines) else 0
             near = cosines >= max(least - 1e-5, 1e-6)
             places, cosines = self.place[left[near]], cosines[near]
             best = np.lexsort((places, -np.round(cosines, 5)))[:k]
             yield places[best], cosines[best]
 
+    def _finish(self, cosines: np.ndarray, terms: np.ndarray, weights: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+        """Examples that can be among the k nearest and their cosines, from ``cosines`` without the middle ``terms``, most useful first."""
+        numbers, some = self.number[terms], np.arange(self.size)
+        by_number = np.zeros(len(self.largest), np.float32)
+        by_number[numbers] = weights
+        while True:
+            bound = cosines + np.repeat(weights @ self.largest[numbers], np.diff(self.edges)) + 1e-5
+            # The most promising examples show what the k-th best cosine is at least.
+            if 2 * k < self.size:
+                some = np.argpartition(bound, -2 * k)[-2 * k:]
+            first = cosines[some] + self._add_own(some, by_number)
+            least = np.partition(first, -k)[-k] if k < len(first) else 0
+            left = np.flatnonzero(bound >= max(least - 1e-5, 1e-6))
+            if len(left) * MANY <= self.size or not len(terms):
+                return left, cosines[left] + self._add_own(left, by_number)
+            share = np.cumsum(weights * self.use[numbers] * self.lengths[terms])
+            upto = int(np.searchsorted(share, share[-1] / 2)) + 1
+            cosines = cosines + self._add_lists(terms[:upto], weights[:upto])
+            by_number[numbers[:upto]] = 0
+            terms, weights, numbers = terms[upto:], weights[upto:], numbers[upto:]
+
 
 def pack(terms: np.ndarray, counts: np.ndarray) -> bytes:
     """A text's ascending term numbers and counts in few bytes."""
