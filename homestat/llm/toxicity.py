@@ -22,6 +22,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
+import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -38,6 +39,7 @@ _WORD = re.compile(r"[^\W\d_]+")
 MAX_COUNT = 255  # more occurrences of a term in one text count as this many
 _BY_COUNT = np.concatenate(([0], 1 + np.log(np.arange(1, MAX_COUNT + 1)))).astype(np.float32)
 KNOWN_WORDS = 100_000  # whose terms a task remembers
+HASH_SEED = 42  # Spark's, so that both sides hash alike
 
 # How the index treats a term, by the number of examples that hold it. Results do not depend on it.
 COMMON = 0.12  # from this share on: a full row of weights
@@ -56,16 +58,22 @@ def count_words(text: str | None) -> Counter:
 
 
 class Vocabulary(dict):
-    """The numbers of the known terms of each word, worked out when a word is first met."""
+    """The numbers of the known terms of each word, worked out when a word is first met.
 
-    def __init__(self, terms: dict[str, int]):
+    Terms are known by their hash, which takes a fraction of the memory of their text.
+    """
+
+    def __init__(self, hashes: np.ndarray):
+        """``hashes`` of the terms, ascending; a term's place is its number."""
         super().__init__()
-        self.terms = terms
+        self.hashes = hashes
 
     def __missing__(self, word: str) -> tuple[int, ...]:
         if len(self) >= KNOWN_WORDS:
             self.clear()
-        self[word] = numbers = tuple(self.terms[t] for t in word_terms(word) if t in self.terms)
+        hashes = np.array([xxhash.xxh64_intdigest(t, HASH_SEED) for t in word_terms(word)], np.uint64).view(np.int64)
+        at = np.searchsorted(self.hashes, hashes)
+        self[word] = numbers = tuple(a for a, h in zip(at.tolist(), hashes) if a < len(self.hashes) and self.hashes[a] == h)
         return numbers
 
     def read(self, text: str | None) -> tuple[np.ndarray, np.ndarray]:
@@ -212,7 +220,7 @@ class PackedIndex(NamedTuple):
 class Examples(NamedTuple):
     """Labelled TF-IDF vectors and what is needed to make more of them."""
 
-    terms: dict[str, int]
+    terms: np.ndarray  # their hashes, ascending
     telling: dict[int, str]  # terms that are evidence of toxicity by themselves
     index: TermIndex | PackedIndex
     toxic: np.ndarray
@@ -247,9 +255,12 @@ def learn_examples(docs: DataFrame, labels: DataFrame, max_examples: int = MAX_E
 
     counts = sample.mapInPandas(count, "term string, toxic long, clean long").groupBy("term").agg(
         F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
-    held = counts.where(F.col("toxic") + F.col("clean") >= MIN_SUPPORT).orderBy("term").toArrow()
-    terms = {t: i for i, t in enumerate(held["term"].to_pylist())}
-    toxic, clean = (held[c].to_numpy().astype(np.int64) for c in ("toxic", "clean"))
+    # Terms that are evidence by themselves keep their text.
+    telling = (F.col("toxic") >= MIN_SUPPORT) & (F.col("toxic") >= MIN_PRECISION * (F.col("toxic") + F.col("clean")))
+    held = counts.where(F.col("toxic") + F.col("clean") >= MIN_SUPPORT).select(
+        F.xxhash64("term").alias("hash"), "toxic", "clean", F.when(telling, F.col("term")).alias("telling")).orderBy("hash").toArrow()
+    terms, toxic, clean = (held[c].to_numpy().astype(np.int64) for c in ("hash", "toxic", "clean"))
+    names = {i: t for i, t in enumerate(held["telling"].to_pylist()) if t is not None}
     known = docs.sparkSession.sparkContext.broadcast(terms)
 
     def number(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -262,9 +273,8 @@ def learn_examples(docs: DataFrame, labels: DataFrame, max_examples: int = MAX_E
     rate = (n_toxic + 0.5) / (size + 1)
     odds = np.log((toxic + rate) / (clean + 1 - rate)) - np.log(rate / (1 - rate))
     weights = (np.log((1 + size) / (1 + toxic + clean)) + 1) * np.abs(odds)
-    telling = (toxic >= MIN_SUPPORT) & (toxic >= MIN_PRECISION * (toxic + clean))
     rows = numbered.orderBy("doc_id", "packed").collect()
-    return Examples(terms, {i: t for t, i in terms.items() if telling[i]}, PackedIndex([bytes(r["packed"]) for r in rows], weights, toxic + clean),
+    return Examples(terms, names, PackedIndex([bytes(r["packed"]) for r in rows], weights, toxic + clean),
                     np.array([r["toxic"] for r in rows], np.int64),
                     np.array([-1 if r["doc_id"] is None else r["doc_id"] for r in rows], np.int64), rate)
 
