@@ -190,10 +190,29 @@ def test_page_text(spark):
     assert found == {1: ("A & B\none two\nthree\nx\ny", 23), 2: ("", 0)}
 
 
-def test_repeated_notices_are_low_nodes_of_their_site(spark):
-    pages = [(i, "http://a.org/", f"<body><div><p>Same words on every page</p></div><section><p>{prose(i, 30)}</p></section>") for i in range(20)]
-    found = site_trees.extract_text(spark.createDataFrame(pages, "page_id long, url string, html string")).collect()
-    assert {r.text for r in found} == {prose(i, 30) for i in range(20)}
+def page_text(spark, pages):
+    return sorted((r.page_id, r.text) for r in site_trees.extract_text(spark.createDataFrame(pages, "page_id long, url string, html string")).collect())
+
+
+@pytest.mark.parametrize("n", [5, 9, 10, 20])
+def test_repeated_notices_are_low_nodes_of_their_site(spark, n):
+    pages = [(i, "http://a.org/", f"<body><div><p>Same words on every page</p></div><section><p>{prose(i, 30)}</p></section>") for i in range(n)]
+    assert page_text(spark, pages) == [(i, prose(i, 30)) for i in range(n)]
+
+
+def test_labels_inside_an_article_do_not_remove_its_parts(spark):
+    html = ("<article><h2 id='discussion'>Discussion</h2><section id='related-work'><p class='alert'>Mind {0} gap.</p></section>"
+            "<pre>run <span class='hljs-comment'># it</span> now</pre><div class='notice'><p>We use the same words.</p></div>"
+            "<div class='ad'>Buy {0}</div><section id='comments'><p>First {0}!</p></section></article><p>see <span class='share'>this</span> too</p>")
+    pages = [(i, "http://a.org/", html.format(prose(i, 2))) for i in range(6)]
+    expected = "Discussion\nMind {0} gap.\nrun # it now"
+    assert page_text(spark, pages) == [(i, expected.format(prose(i, 2))) for i in range(6)]
+    assert page_text(spark, pages[:1]) == [(0, expected.format(prose(0, 2)) + "\nWe use the same words.\nsee too")]
+
+
+def test_copies_of_a_page_keep_its_text(spark):
+    pages = [(i, "http://a.org/", f"<body><div><h1>Title</h1><p>{prose(1, 30)}</p></div>") for i in range(12)]
+    assert page_text(spark, pages) == [(i, "Title\n" + prose(1, 30)) for i in range(12)]
 
 
 def test_every_speaker_gets_a_view(spark):
