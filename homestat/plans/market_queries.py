@@ -187,11 +187,16 @@ CLEAN_COLUMNS = ["ListingKey", "extract_month", "PropertyType", "CountyOrParish"
 
 
 def clean_sales(spark: SparkSession, root: str) -> DataFrame:
-    """Write the sales that pass every quality check, with flag counts and rows removed; return the sales."""
+    """Write the sales that pass every quality check, with flag counts and rows removed; return the sales.
+
+    The history is read once: both reports are counted while the sales are written.
+    """
     out = new_job_dir(spark, "cleaned-sales")
-    cleaned = saved(stages.clean_sales(spark, root), f"{out}/cleaned_sales")
-    saved(quality_flag_counts(spark, root), f"{out}/reports/quality_flag_counts")
-    saved(cleaning_row_report(spark, root), f"{out}/reports/cleaning_row_report")
+    review = reports.FlagReview(quality.QUALITY_FLAGS)
+    flagged = review.watch(quality.add_quality_flags(stages.enrich_sales(spark, root), with_any=False))
+    cleaned = saved(quality.keep_clean(flagged), f"{out}/cleaned_sales")
+    saved(review.flag_counts(cleaned), f"{out}/reports/quality_flag_counts")
+    saved(review.row_count_report(cleaned), f"{out}/reports/cleaning_row_report")
     return cleaned.select(*CLEAN_COLUMNS)
 
 

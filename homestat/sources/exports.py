@@ -19,7 +19,7 @@ from homestat import schema as S
 from homestat.functions.literals import literal_table
 from homestat.session import finish_output, prepare_output
 from homestat.sources import feed
-from homestat.sources.stage import CSV_READ_OPTIONS, CSV_WRITE_OPTIONS
+from homestat.sources.stage import CSV_READ_OPTIONS, CSV_WRITE_OPTIONS, mark_text, unmark_text
 
 SOLD = "sold"
 LISTING = "listing"
@@ -57,6 +57,8 @@ class ExportReport:
 
 
 def _write(df: DataFrame, path: str, fmt: str) -> None:
+    if fmt == "csv":
+        df = mark_text(df, [S.EXTRACT_MONTH])
     w = df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(S.EXTRACT_MONTH)
     if fmt == "csv":
         w.options(**CSV_WRITE_OPTIONS).csv(path)
@@ -69,7 +71,7 @@ def read_export(spark: SparkSession, path: str, kind: str, fmt: str = "csv") ->
     sch = S.export_schema(LAYOUTS[kind])
     sch = sch.add(S.EXTRACT_MONTH, "string")
     if fmt == "csv":
-        return spark.read.options(**CSV_READ_OPTIONS).schema(sch).csv(path)
+        return unmark_text(spark.read.options(**CSV_READ_OPTIONS).schema(sch).csv(path), [S.EXTRACT_MONTH])
     return spark.read.schema(sch).parquet(path)
 
 

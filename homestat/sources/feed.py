@@ -7,10 +7,10 @@ unusable when its status is not 200, its body is not valid JSON, or it has
 no ``value`` array; such pages give no records and are listed with the
 reason, so that an export is never silently partial.
 
-Bodies are parsed twice with ``from_json``: once with every field as text
-(field presence and text values), once with the numeric fields as DOUBLE
-(JSON numbers keep their exact value; Spark would otherwise re-render
-them as text, e.g. ``1.25E7``). Neither parse leaves the JVM.
+Each body is parsed once, into the texts of its records, and each record
+twice: with every field as text (field presence and text values), and with the
+numeric fields as DOUBLE (JSON numbers keep their exact value; Spark would
+otherwise re-render them as text, e.g. ``1.25E7``). No parse leaves the JVM.
 """
 
 from __future__ import annotations
@@ -21,6 +21,7 @@ from pyspark.sql import types as T
 
 from homestat import schema as S
 from homestat.functions.parsing import date_text_sql, plain_number_sql, whole_number_sql
+from homestat.operators.membership import may_be_in
 
 PAGE_COLUMNS = ["page_id", "query_kind", "extract_month", "page_no", "fetched_at", "http_status"]
 
@@ -33,28 +34,41 @@ def latest_fetches(pages: DataFrame) -> DataFrame:
     """One row per ``page_id``: its latest fetch.
 
     Rows equal in ``page_id`` and ``fetched_at`` are copies, so any of them
-    will do. Retried pages are found from ids alone; only their bodies are
-    shuffled and ranked, all others pass straight through.
+    will do. Retried pages are found from ids alone, here and now; only their
+    bodies are shuffled and ranked, all others pass straight through.
     """
-    retried = pages.groupBy(F.col("page_id").alias("__id")).agg(F.count("*").alias("__n")).where("__n > 1").select("__id")
-    same = F.col("page_id").eqNullSafe(F.col("__id"))
-    w = Window.partitionBy("page_id").orderBy(F.col("fetched_at").desc())
-    again = pages.join(retried, same, "left_semi").withColumn("__rank", F.row_number().over(w))
-    return pages.join(retried, same, "left_anti").unionByName(again.where(F.col("__rank") == 1).drop("__rank"))
+    retried = pages.groupBy("page_id").agg(F.count("*").alias("fetches")).where("fetches > 1")
+    doubtful = may_be_in(F.col("page_id"), retried, "page_id")
+    latest = Window.partitionBy("page_id").orderBy(F.col("fetched_at").desc())
+    again = pages.where(doubtful).withColumn("__rank", F.row_number().over(latest))
+    return pages.where(~doubtful).unionByName(again.where(F.col("__rank") == 1).drop("__rank"))
+
+
+def _once(df: DataFrame, name: str, value: Column) -> DataFrame:
+    """``df`` with a costly ``value`` that is worked out once per row, however often later steps use it.
+
+    Spark repeats an ordinary column's expression in every filter on it, but never that of a generator.
+    """
+    return df.withColumn(name, F.explode_outer(F.array(value)))
+
+
+# Only what the JSON standard allows; a field name may occur more than once.
+_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_END = "__end_of_page"
 
 
 def parse_pages(latest: DataFrame) -> DataFrame:
     """Add ``reason`` (NULL for a usable page) and ``__value``, the JSON text of each entry of its value array."""
-    ok = F.col("http_status") == 200
-    # Inside brackets a valid body is the only element; text after it, or no text at all, is not.
-    listed = F.try_parse_json(F.concat(F.lit("["), "body", F.lit("]")))
-    one = F.expr("size(try_variant_get(__listed, '$', 'array<variant>')) = 1")
-    parsed = latest.withColumn("__listed", F.when(ok, listed)).withColumn("__valid", F.coalesce(one, F.lit(False))).drop("__listed")
-    parsed = parsed.withColumn("__value", F.when(F.col("__valid"), F.from_json("body", "value ARRAY<STRING>")["value"]))
-    reason = (F.when(~F.coalesce(ok, F.lit(False)), F.lit("http_status"))
-              .when(~F.col("__valid"), F.lit("invalid_json"))
-              .when(F.col("__value").isNull(), F.lit("no_value")))
-    return parsed.withColumn("reason", reason).drop("__valid")
+    ok = F.coalesce(F.col("http_status") == 200, F.lit(False))
+    # A field after the body is only read if the body is one whole JSON value.
+    enclosed = F.concat(F.lit('{"page":'), "body", F.lit(f',"{_END}":true}}'))
+    parsed = _once(latest, "__page", F.when(ok, F.from_json(enclosed, f"page STRUCT<value: ARRAY<STRING>>, `{_END}` BOOLEAN", _STRICT_JSON)))
+    value = F.when(F.col(f"__page.{_END}"), F.col("__page.page.value"))
+    # Without an array of values, a second look tells whether the body is JSON at all.
+    text = F.from_json(enclosed, f"page STRING, `{_END}` BOOLEAN", _STRICT_JSON)
+    valid = F.coalesce(text[_END], F.lit(False)) & (text["page"].isNotNull() | (F.trim("body") == "null"))
+    reason = F.when(~ok, F.lit("http_status")).when(value.isNull(), F.when(valid, F.lit("no_value")).otherwise(F.lit("invalid_json")))
+    return parsed.withColumns({"__value": value, "reason": reason}).drop("__page")
 
 
 def quarantine(parsed: DataFrame) -> DataFrame:
@@ -71,9 +85,9 @@ def page_records(parsed: DataFrame) -> DataFrame:
     usable = parsed.where(F.col("reason").isNull())
     entries = usable.select(*PAGE_COLUMNS, F.posexplode("__value").alias("record_index", "__entry")) \
         .where(F.col("__entry").startswith("{"))
-    return entries.select(*PAGE_COLUMNS, F.col("record_index").cast("int").alias("record_index"),
-                          F.from_json("__entry", "map<string, string>").alias("__rec"),
-                          F.from_json("__entry", _NUMBER_SCHEMA).alias("__nums"))
+    fields = F.struct(F.from_json("__entry", "map<string, string>").alias("__rec"), F.from_json("__entry", _NUMBER_SCHEMA).alias("__nums"))
+    return _once(entries, "__fields", fields).select(
+        *PAGE_COLUMNS, F.col("record_index").cast("int").alias("record_index"), "__fields.__rec", "__fields.__nums")
 
 
 def _lit(name: str) -> str:

@@ -55,6 +55,16 @@ def _with_text(df: DataFrame, change: Callable[[Column], Column], keep: list[str
     return df.withColumns({name: F.when(c.startswith(NULL_MARK), change(c)).otherwise(c) for name, c in columns.items()})
 
 
+def mark_text(df: DataFrame, keep: list[str] | None = None) -> DataFrame:
+    """``df`` ready for delimited text: text that would be read as NULL gets one more mark, except in the columns ``keep``."""
+    return _with_text(df, lambda c: F.concat(F.lit(NULL_MARK), c), keep)
+
+
+def unmark_text(df: DataFrame, keep: list[str] | None = None) -> DataFrame:
+    """Rows read from delimited text as they were before ``mark_text``."""
+    return _with_text(df, lambda c: F.substring(c, 2, 2**31 - 1), keep)
+
+
 def write_dataset(df: DataFrame, path: str, fmt: str = "csv", partition_by: list[str] | None = None,
                   replace: bool = False) -> None:
     """Write ``df`` to ``path``, replacing an earlier copy the library wrote.
@@ -63,8 +73,8 @@ def write_dataset(df: DataFrame, path: str, fmt: str = "csv", partition_by: list
     """
     spark = df.sparkSession
     prepare_output(spark, path, replace)
-    if fmt == "csv":  # text that would read as NULL gets one more mark, which reading takes off
-        df = _with_text(df, lambda c: F.concat(F.lit(NULL_MARK), c), partition_by)
+    if fmt == "csv":
+        df = mark_text(df, partition_by)
     w = df.write.mode("overwrite")
     if partition_by:
         w = w.partitionBy(*partition_by)
@@ -86,7 +96,7 @@ def read_dataset(spark: SparkSession, path: str, schema: T.StructType, fmt: str
     """
     if fmt == "csv":
         rows = spark.read.options(**CSV_READ_OPTIONS).schema(schema).csv(path)
-        return _with_text(rows, lambda c: F.substring(c, 2, 2**31 - 1), partition_by)
+        return unmark_text(rows, partition_by)
     if fmt == "parquet":
         return spark.read.schema(schema).parquet(path)
     raise ValueError(f"unsupported format {fmt!r}")

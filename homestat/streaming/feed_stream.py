@@ -65,8 +65,7 @@ def process_batch(batch: DataFrame, batch_id: int, out_dir: str) -> None:
     Page bodies are parsed once per batch; the parsed pages (without their
     bodies) are kept for the few writes the batch makes.
     """
-    pages = batch.dropDuplicates(["page_id", "fetched_at"])
-    parsed = feed.parse_pages(pages).drop("body").persist()
+    parsed = feed.parse_pages(feed.latest_fetches(batch)).drop("body").persist()
     try:
         kept_counts = []
         for kind in KINDS:

@@ -115,3 +115,12 @@ def test_export_stores_its_rows_per_month(spark, scratch):
     report = exports.backfill(spark, _pages(spark), exports.SOLD, f"{scratch}/out")
     stored = spark.read.parquet(f"{scratch}/out/_rows").collect()
     assert {r["extract_month"]: r["rows"] for r in stored} == report.rows_per_month == {"2026-01": 0, "2026-02": 4, "2026-03": 2}
+
+
+def test_exports_keep_control_characters(spark, scratch):
+    # A made-up record whose city is the character that marks NULL in delimited text.
+    body = json.dumps({"value": [_rec("a", "2026-02-01") | {"City": "\u0001", "SubdivisionName": "\u0001x", "BuilderName": ""}]})
+    pages = spark.createDataFrame([(1, "sold", "2026-02", 0, T0, 200, body)], FEED_SCHEMA)
+    exports.export_month(spark, pages, "sold", "2026-02", f"{scratch}/sold")
+    row = exports.read_export(spark, f"{scratch}/sold", "sold").first()
+    assert (row.City, row.SubdivisionName, row.BuilderName, row.Levels) == ("\u0001", "\u0001x", "", None)

@@ -1,9 +1,11 @@
 """Physical-plan checks: no Python in the hot path, broadcast only where bounded, pruning at the scan."""
 
+import datetime as dt
 import os
 
 from homestat.plans import market_queries as mq
 from homestat.plans import stages
+from homestat.sources import feed
 
 
 def _plan(df):
@@ -32,3 +34,20 @@ def test_scan_reads_only_needed_columns_and_pushes_the_type_filter(spark, data_d
     assert "PushedFilters: [IsNotNull(PropertyType), EqualTo(PropertyType,Residential)]" in plan
     read_schema = plan.split("ReadSchema: ")[1].split("\n")[0]
     assert read_schema.count(":") == 3
+
+
+def test_page_bodies_fetched_once_are_parsed_once_and_stay_where_they_are(spark, scratch):
+    columns = "page_id long, query_kind string, extract_month string, page_no int, fetched_at timestamp, http_status int, body string"
+    pages = [(i // 2, "sold", "2026-02", 0, dt.datetime(2026, 3, 1 + i % 2), 200, '{"value": []}') for i in range(1, 9)]
+    spark.createDataFrame(pages, columns).write.parquet(f"{scratch}/pages")
+    plan = _plan(feed.page_records(feed.parse_pages(feed.latest_fetches(spark.read.parquet(f"{scratch}/pages")))))
+    once, again = plan.split("Union")[1].split("Exchange")
+    assert "Join" not in plan and once.count("getbit") and again.count("getbit")
+    assert plan.count("from_json(StructField(page,StructType") == 1
+
+
+def test_clean_sales_reads_the_history_once(spark, data_dir, monkeypatch):
+    read = []
+    monkeypatch.setattr(stages, "read_table", lambda s, root, name, real=stages.read_table: read.append(name) or real(s, root, name))
+    mq.clean_sales(spark, _sf(data_dir))
+    assert read.count("sold_records") == 1

@@ -76,6 +76,16 @@ def test_feed_pages_status_reasons_and_retries(spark):
     assert got == [(1, 0, "a"), (1, 1, "b"), (6, 0, "new")]
 
 
+def test_only_whole_json_bodies_count_but_names_may_repeat(spark):
+    # Made-up bodies: a repeated field name, then ones that are no JSON value or go on after it.
+    bodies = ['{"value": [{"ListingKey": "a", "City": "x", "City": "y"}], "value2": 1}', '{"value": []} more', '{"value": []}]', "", " ", "{'value': []}",
+              '{"value": [NaN]}', '{"value": [], "x": NaN}', '{"value": [{"a": b}]}', "[1]", "7", '{"value": {"a": 1}}', '{"value": null}', ' {"value": [1, {"ListingKey": "b"}]} \n']
+    parsed, recs = _records(spark, [_page(i, b) for i, b in enumerate(bodies)])
+    reasons = {r["page_id"]: r["reason"] for r in parsed.collect()}
+    assert [reasons[i] for i in range(14)] == [None, *["invalid_json"] * 8, *["no_value"] * 4, None]
+    assert sorted((r["page_id"], r["record_index"], r["__rec"]["ListingKey"]) for r in recs.collect()) == [(0, 0, "a"), (13, 1, "b")]
+
+
 def test_conform_missing_extra_and_number_forms(spark):
     # Made-up records: one lacks most fields and carries an extra one; numbers come as JSON numbers and text.
     recs = [{"ListingKey": "a", "ListAgentEmail": "agent@example.test", "ClosePrice": 12500000.0,
