@@ -1,8 +1,8 @@
 """Remove passages that an earlier document already has, line by line.
 
-Every line is linked to the first document that holds it, and so is every run
-of lines that is just long enough to be removed: its lines may each have stood
-alone in other documents before. A later document is then aligned with each of these partners by patience diff: lines that occur
+Every line that is long enough to be removed is linked to the first document
+that holds it, and so is every run of lines that just is: its lines may each
+have stood alone in other documents before. A later document is then aligned with each of these partners by patience diff: lines that occur
 once in both are matched in order, and the gaps between them are aligned in the
 same way. Aligned blocks of enough words are deleted from the later document.
 
@@ -130,7 +130,9 @@ def remove_repeated_lines(docs: DataFrame, min_words: int = MIN_BLOCK_WORDS) ->
         "doc", F.transform(lines, lambda x: F.xxhash64(x)).alias("lines"),
         F.transform(lines, lambda x: F.when(x == "", 0).otherwise(F.length(x) - F.length(F.replace(x, F.lit(" "), F.lit(""))) + 1)).alias("words"))
     lined = stored(lined.withColumn("runs", runs("lines", "words")), "document-lines")
-    holders = lined.select("doc", F.explode(F.array_distinct(F.concat("lines", "runs"))).alias("line"))
+    # Shorter lines are only ever removed as part of a run.
+    long = F.filter("lines", lambda _, i: F.element_at("words", i + 1) >= min_words)
+    holders = lined.select("doc", F.explode(F.array_distinct(F.concat(long, "runs"))).alias("line"))
     firsts = holders.groupBy("line").agg(F.min("doc").alias("first"), F.max("doc").alias("last")).where("first < last").drop("last")
     pairs = holders.join(firsts, "line").where("first < doc").select("first", "doc").distinct()
     aligned = (pairs.join(lined.select(F.col("doc").alias("first"), F.col("lines").alias("earlier")).dropDuplicates(["first"]), "first")

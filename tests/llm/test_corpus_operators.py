@@ -98,12 +98,38 @@ def test_similar_documents_match_brute_force(spark, block_ngrams):
 def test_benchmark_passages_are_found_with_changed_words(spark):
     item = prose(8, 30).split()
     changed = [w if i % 11 else "other" for i, w in enumerate(item)]
-    texts = [(1, prose(9, 50) + " " + " ".join(item)), (2, " ".join(changed)), (3, prose(10, 500)), (4, None), (5, " ".join(item[:8]))]
-    benchmark = spark.createDataFrame([(7, " ".join(item)), (8, None), (9, "")], "item_id long, text string")
-    for slice_words in (10, 1000):
-        found = benchmark_overlap.find_overlaps(documents(spark, texts), benchmark, slice_words).collect()
-        assert sorted((r.doc_id, r.item_id) for r in found) == [(1, 7), (2, 7)]
-        assert next(r for r in found if r.doc_id == 1).start_word == 50
+    texts = [(1, prose(9, 50) + " " + " ".join(item)), (2, " ".join(changed)), (3, prose(10, 500)), (4, None), (5, " ".join(item[:8])), (2, " ".join(changed)),
+             (6, "so two words"), (7, " ".join(item[5:25]) + " x " + " ".join(item))]
+    benchmark = spark.createDataFrame([(7, " ".join(item)), (8, None), (9, ""), (10, "two words"), (10, "Two words!")], "item_id long, text string")
+    for bits in (1 << 6, 1 << 26):  # a filter that lets everything through, and a fitting one
+        found = benchmark_overlap.find_overlaps(documents(spark, texts), benchmark, bits).collect()
+        assert sorted((r.doc_id, r.item_id) for r in found) == [(1, 7), (2, 7), (2, 7), (6, 10), (6, 10), (7, 7)]
+        assert {(r.doc_id, r.start_word, r.end_word, r.matched_words) for r in found if r.doc_id in (1, 7)} == {(1, 50, 80, 30), (7, 21, 51, 30)}
+    assert benchmark_overlap.find_overlaps(documents(spark, texts), benchmark.limit(0)).count() == 0
+    assert benchmark_overlap.find_overlaps(documents(spark, []), benchmark).count() == 0
+
+
+def test_overlaps_equal_comparing_every_place(spark):
+    r = random.Random(6)
+    items = [prose(i, r.randint(12, 40)).split() for i in range(200, 212)]
+    texts = []
+    for i in range(60):
+        part = r.choice(items)[r.randint(0, 8):]
+        part = [w if r.random() > 0.05 else "changed" for w in part]
+        texts.append(prose(i + 300, r.randint(0, 30)).split() + part + prose(i + 400, r.randint(0, 30)).split())
+    expected = set()
+    for d, text in enumerate(texts):
+        for k, item in enumerate(items):
+            for shift in range(1 - len(item), len(text)):
+                same = np.array([text[p] == item[p - shift] for p in range(max(0, shift), min(len(text), shift + len(item)))])
+                a, b = benchmark_overlap._best_stretch(same)
+                # Of at least 18 words with few changes in them, some mask always finds a window.
+                if b - a >= 18 and same[a:b].sum() >= 0.9 * (b - a):
+                    expected.add((d, k))
+    found = benchmark_overlap.find_overlaps(documents(spark, [(i, " ".join(t)) for i, t in enumerate(texts)]),
+                                            spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(items)], "item_id long, text string"))
+    found = {(x.doc_id, x.item_id) for x in found.collect()}
+    assert expected and expected <= found
 
 
 def test_repeated_passages_leave_the_later_document(spark):
