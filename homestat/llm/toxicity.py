@@ -16,7 +16,7 @@ from __future__ import annotations
 import re
 import zlib
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from itertools import chain
 from typing import NamedTuple
 
@@ -38,7 +38,6 @@ STEMS = (4, 5, 6)
 _WORD = re.compile(r"[^\W\d_]+")
 MAX_COUNT = 255  # more occurrences of a term in one text count as this many
 _BY_COUNT = np.concatenate(([0], 1 + np.log(np.arange(1, MAX_COUNT + 1)))).astype(np.float32)
-KNOWN_WORDS = 100_000  # whose terms a task remembers
 HASH_SEED = 42  # Spark's, so that both sides hash alike
 
 # How the index treats a term, by the number of examples that hold it. Results do not depend on it.
@@ -57,36 +56,43 @@ def count_words(text: str | None) -> Counter:
     return Counter(_WORD.findall((text or "").lower()))
 
 
-class Vocabulary(dict):
-    """The numbers of the known terms of each word, worked out when a word is first met.
+class Vocabulary:
+    """Turns texts into the numbers of their known terms.
 
     Terms are known by their hash, which takes a fraction of the memory of their text.
     """
 
     def __init__(self, hashes: np.ndarray):
         """``hashes`` of the terms, ascending; a term's place is its number."""
-        super().__init__()
         self.hashes = hashes
 
-    def __missing__(self, word: str) -> tuple[int, ...]:
-        if len(self) >= KNOWN_WORDS:
-            self.clear()
-        hashes = np.array([xxhash.xxh64_intdigest(t, HASH_SEED) for t in word_terms(word)], np.uint64).view(np.int64)
+    def _look_up(self, words: set[str]) -> dict[str, list[int]]:
+        """The numbers of the known terms of each word."""
+        terms = [word_terms(w) for w in words]
+        hashes = np.fromiter((xxhash.xxh64_intdigest(t, HASH_SEED) for t in chain.from_iterable(terms)), np.uint64).view(np.int64)
         at = np.searchsorted(self.hashes, hashes)
-        self[word] = numbers = tuple(a for a, h in zip(at.tolist(), hashes) if a < len(self.hashes) and self.hashes[a] == h)
-        return numbers
-
-    def read(self, text: str | None) -> tuple[np.ndarray, np.ndarray]:
-        """Numbers of a text's known terms, ascending, and how often each occurs."""
-        words = count_words(text)
-        found = [self[word] for word in words]
-        terms = np.fromiter(chain.from_iterable(found), np.int32)
-        counts = np.repeat(np.fromiter(words.values(), np.int64, len(words)), list(map(len, found)))
-        order = np.argsort(terms)
-        terms = terms[order]
-        first = np.flatnonzero(np.diff(terms, prepend=-1))  # words that begin alike share terms
-        counts = np.add.reduceat(counts[order], first) if len(first) else counts
-        return terms[first], np.minimum(counts, MAX_COUNT).astype(np.uint8)
+        at[at == len(self.hashes)] = 0
+        numbers = np.where(self.hashes[at] == hashes, at, -1).tolist() if len(self.hashes) else [-1] * len(hashes)
+        found, upto = {}, 0
+        for word, own in zip(words, terms):
+            found[word] = [n for n in numbers[upto:upto + len(own)] if n >= 0]
+            upto += len(own)
+        return found
+
+    def read(self, texts: Iterable[str | None]) -> list[tuple[np.ndarray, np.ndarray]]:
+        """For each text the numbers of its known terms, ascending, and how often each occurs."""
+        counted = [count_words(t) for t in texts]
+        numbers, out = self._look_up(set().union(*counted)), []
+        for words in counted:
+            found = [numbers[w] for w in words]
+            terms = np.fromiter(chain.from_iterable(found), np.int32)
+            counts = np.repeat(np.fromiter(words.values(), np.int64, len(words)), list(map(len, found)))
+            order = np.argsort(terms)
+            terms = terms[order]
+            first = np.flatnonzero(np.diff(terms, prepend=-1))  # words that begin alike share terms
+            counts = np.add.reduceat(counts[order], first) if len(first) else counts
+            out.append((terms[first], np.minimum(counts, MAX_COUNT).astype(np.uint8)))
+        return out
 
 
 def _ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
@@ -143,7 +149,7 @@ class TermIndex:
         """What ``terms`` add to the cosine of every example, read from the lists of their holders."""
         n = self.lengths[terms]
         at = _ranges(self.starts[terms], n)
-        return np.bincount(self.holders[at], _BY_COUNT[self.counts[at]] * np.repeat(weights, n), self.size) * self.scale
+        return np.bincount(self.holders[at], _BY_COUNT[self.counts[at]] * np.repeat(weights, n), self.size).astype(np.float32) * self.scale
 
     def _add_own(self, examples: np.ndarray, weights: np.ndarray) -> np.ndarray:
         """What the middle terms, with ``weights`` by number, add to the cosines of some ``examples``."""
@@ -179,7 +185,7 @@ class TermIndex:
         by_number = np.zeros(len(self.largest), np.float32)
         by_number[numbers] = weights
         while True:
-            bound = cosines + np.repeat(weights @ self.largest[numbers], np.diff(self.edges)) + 1e-5
+            bound = cosines + np.repeat(weights @ self.largest[numbers], np.diff(self.edges)) + np.float32(1e-5)
             # The most promising examples show what the k-th best cosine is at least.
             if 2 * k < self.size:
                 some = np.argpartition(bound, -2 * k)[-2 * k:]
@@ -266,7 +272,7 @@ def learn_examples(docs: DataFrame, labels: DataFrame, max_examples: int = MAX_E
     def number(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         vocabulary = Vocabulary(known.value)
         for batch in in_slices(batches):
-            yield batch[["doc_id", "toxic"]].assign(packed=[pack(*vocabulary.read(t)) for t in batch["text"]])
+            yield batch[["doc_id", "toxic"]].assign(packed=[pack(*t) for t in vocabulary.read(batch["text"])])
 
     numbered = stored(sample.mapInPandas(number, "doc_id long, toxic int, packed binary"), "example-terms")
     size, n_toxic = numbered.agg(F.count("*"), F.coalesce(F.sum("toxic"), F.lit(0))).first()
@@ -291,7 +297,7 @@ def score_toxicity(docs: DataFrame, examples: Examples) -> DataFrame:
     def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         vocabulary = Vocabulary(index.value.terms)
         for batch in in_slices(batches):
-            found = list(index.value.score([vocabulary.read(t) for t in batch["text"]]))
+            found = list(index.value.score(vocabulary.read(batch["text"])))
             yield pd.DataFrame({"doc_id": batch["doc_id"], "score": [s for s, _, _ in found],
                                 "terms": [t for _, t, _ in found], "neighbours": [n for _, _, n in found]})
 
