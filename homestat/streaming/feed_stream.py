@@ -19,11 +19,19 @@ restarted query resume after the last committed batch. A page that arrives
 again (a retry, or a copy arriving late) is resolved when the exports are
 read: only the latest fetch of each ``page_id`` counts, exactly as in the
 batch export, and records always stay with the month their page asked for.
+
+``merge_files`` turns the small files that many batches leave into one file per
+month. Each merge writes new files (``<out>/<kind>/merged/run=R``) and only then
+notes which months and batches they stand for (``<out>/<kind>/merges``), so a
+merge that stops halfway changes nothing. Readers pass over the files it
+replaced, which are not deleted.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+import uuid
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -87,6 +95,7 @@ def process_batch(batch: DataFrame, batch_id: int, out_dir: str) -> None:
     try:
         _overwrite(ledger, f"{out_dir}/ledger", ["query_kind", S.EXTRACT_MONTH, "batch_id"])
         _overwrite(ledger.where(F.col("reason").isNotNull()), f"{out_dir}/quarantine", ["batch_id"])
+        claim_folder(batch.sparkSession, f"{out_dir}/finished/{batch_id}")
     finally:
         ledger.unpersist()
         parsed.unpersist()
@@ -142,18 +151,87 @@ def start(spark: SparkSession, source_dir: str, out_dir: str, file_glob: str = "
     return writer.start()
 
 
+def _record_schema(kind: str) -> T.StructType:
+    page = [T.StructField("page_id", T.LongType()), T.StructField("fetched_at", T.TimestampType())]
+    return T.StructType(page + S.export_schema(exports.LAYOUTS[kind]).fields).add(S.EXTRACT_MONTH, "string").add("batch_id", "long")
+
+
+def _of_month(values: dict[str, str | int], default: str | int) -> Column:
+    """The value that belongs to a row's export month."""
+    if not values:
+        return F.lit(default)
+    pairs = F.create_map(*[F.lit(x) for pair in values.items() for x in pair])
+    return F.coalesce(F.try_element_at(pairs, F.col(S.EXTRACT_MONTH)), F.lit(default))
+
+
+def _stored_records(spark: SparkSession, out_dir: str, kind: str) -> DataFrame:
+    """Records of all page versions, each with its ``file``: from merged files, and from batches no merge has covered."""
+    schema, path = _record_schema(kind), f"{out_dir}/{kind}"
+    if not _exists(spark, f"{path}/records"):
+        return literal_table(spark, [], schema.add("file", "string"))
+    merges = _merged_months(spark, out_dir, kind)
+    columns = [*schema.names, F.col("_metadata.file_path").alias("file")]
+    rows = spark.read.schema(schema).parquet(f"{path}/records") \
+        .where(F.col("batch_id") > _of_month({m: last for m, (last, _) in merges.items()}, -1)).select(*columns)
+    if merges:
+        merged = spark.read.schema(_record_schema(kind).add("run", "string")).parquet(f"{path}/merged")
+        rows = rows.unionByName(merged.where(F.col("run") == _of_month({m: run for m, (_, run) in merges.items()}, "")).select(*columns))
+    return rows
+
+
+def _of_latest_versions(records: DataFrame, ledger: DataFrame) -> DataFrame:
+    version = ["page_id", "fetched_at", "batch_id"]
+    return records.join(latest_versions(ledger).select(*version), version, "left_semi")
+
+
 def export_view(spark: SparkSession, out_dir: str, kind: str) -> DataFrame:
     """The exports of ``kind`` as they stand: records of the latest version of every page."""
-    sch = S.export_schema(exports.LAYOUTS[kind])
-    sch = (T.StructType([T.StructField("page_id", T.LongType()), T.StructField("fetched_at", T.TimestampType())]
-                        + sch.fields)
-           .add(S.EXTRACT_MONTH, "string").add("batch_id", "long"))
-    path = f"{out_dir}/{kind}/records"
+    return _of_latest_versions(_stored_records(spark, out_dir, kind), read_ledger(spark, out_dir)).drop("file")
+
+
+def _merged_months(spark: SparkSession, out_dir: str, kind: str) -> dict[str, tuple[int, str]]:
+    """The last merge of each month: the last batch it covers, and its run. One small row per month."""
+    path = f"{out_dir}/{kind}/merges"
     if not _exists(spark, path):
-        return literal_table(spark, [], sch)
-    recs = spark.read.schema(sch).parquet(path)
-    latest = latest_versions(read_ledger(spark, out_dir)).select("page_id", "fetched_at", "batch_id")
-    return recs.join(latest, ["page_id", "fetched_at", "batch_id"], "left_semi")
+        return {}
+    merges = spark.read.schema(f"{S.EXTRACT_MONTH} string, last_batch long, run string").parquet(path)
+    latest = merges.groupBy(S.EXTRACT_MONTH).agg(F.max(F.struct("last_batch", "run")).alias("merge"))
+    return {r[0]: (r.merge.last_batch, r.merge.run) for r in latest.collect()}
+
+
+def _last_finished_batch(spark: SparkSession, out_dir: str) -> int:
+    """The newest batch whose writes are all done, or -1. A batch still being written must not be merged."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{out_dir}/finished")
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    names = [f.getPath().getName() for f in fs.listStatus(path)] if fs.exists(path) else []
+    return max((int(n) for n in names if n.isdigit()), default=-1)
+
+
+def merge_files(spark: SparkSession, out_dir: str, kind: str) -> DataFrame:
+    """Merge each month's exported records of ``kind`` into one file; return records and files per month.
+
+    Only months with batches since their last merge are written again, so
+    running it twice changes nothing. The stream may run on meanwhile: its
+    later batches stay beside the merged files until the next merge.
+    """
+    stored, last = _stored_records(spark, out_dir, kind), _last_finished_batch(spark, out_dir)
+    merged_to = _of_month({m: batch for m, (batch, _) in _merged_months(spark, out_dir, kind).items()}, -1)
+    ledger = read_ledger(spark, out_dir).where(F.col("batch_id") <= F.lit(last))
+    new = ledger.where((F.col("query_kind") == F.lit(kind)) & (F.col("batch_id") > merged_to))
+    months = sorted(r[0] for r in new.select(S.EXTRACT_MONTH).distinct().collect())
+    if months:
+        run = f"run-{uuid.uuid4().hex}"
+        rows = stored.where(F.col(S.EXTRACT_MONTH).isin(months) & (F.col("batch_id") <= F.lit(last))).drop("file")
+        # One task writes a month's file row by row; months are spread over the tasks.
+        _of_latest_versions(rows, ledger).repartition(S.EXTRACT_MONTH) \
+            .write.partitionBy(S.EXTRACT_MONTH).parquet(f"{out_dir}/{kind}/merged/run={run}")
+        literal_table(spark, [(m, last, run) for m in months], f"{S.EXTRACT_MONTH} string, last_batch long, run string") \
+            .coalesce(1).write.mode("append").parquet(f"{out_dir}/{kind}/merges")
+    before = stored.groupBy(S.EXTRACT_MONTH).agg(F.count_distinct("file").alias("files_before"))
+    after = _of_latest_versions(_stored_records(spark, out_dir, kind), read_ledger(spark, out_dir)) \
+        .groupBy(S.EXTRACT_MONTH).agg(F.count(F.lit(1)).alias("records"), F.count_distinct("file").alias("files_after"))
+    return after.join(before, S.EXTRACT_MONTH).select(
+        F.lit(kind).alias("query_kind"), S.EXTRACT_MONTH, "records", "files_before", "files_after")
 
 
 def quarantine_view(spark: SparkSession, out_dir: str) -> DataFrame:

@@ -4,8 +4,8 @@ import os
 
 import pytest
 
-from homestat.plans import (feed_queries, feed_sql, market_queries, market_sql, supply_queries, trend_queries, valuation_queries,
-                            valuation_sql)
+from homestat.plans import (feed_queries, feed_sql, market_queries, market_sql, supply_queries, trend_queries, upkeep_queries,
+                            upkeep_sql, valuation_queries, valuation_sql)
 from tests.compare import assert_same_rows, duckdb_rows
 
 CASES = [(name.lower()[:-4], market_queries, market_sql) for name in dir(market_sql)
@@ -16,6 +16,8 @@ CASES += [(name.lower()[:-4], trend_queries, sqls) for sqls in (market_sql, feed
           if name.endswith("_SQL") and hasattr(trend_queries, name.lower()[:-4])]
 CASES += [(name.lower()[:-4], queries, valuation_sql) for queries in (valuation_queries, supply_queries) for name in dir(valuation_sql)
           if name.endswith("_SQL") and hasattr(queries, name.lower()[:-4])]
+CASES += [(name.lower()[:-4], upkeep_queries, upkeep_sql) for name in dir(upkeep_sql)
+          if name.endswith("_SQL") and hasattr(upkeep_queries, name.lower()[:-4])]
 CASES.append(("monthly_rates", market_queries, market_sql))
 SLOW = {"extract_sold_month", "extract_listings_month", "backfill_sold_exports", "backfill_listing_exports",
         "refresh_sold_history"}
