@@ -16,12 +16,13 @@ from __future__ import annotations
 import re
 import zlib
 from collections import Counter
-from collections.abc import Iterable, Iterator
+from collections.abc import Collection, Iterable, Iterator
 from itertools import chain
 from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -38,13 +39,14 @@ STEMS = (4, 5, 6)
 _WORD = re.compile(r"[^\W\d_]+")
 MAX_COUNT = 255  # more occurrences of a term in one text count as this many
 _BY_COUNT = np.concatenate(([0], 1 + np.log(np.arange(1, MAX_COUNT + 1)))).astype(np.float32)
+SLICE = 128  # texts scored at a time
 HASH_SEED = 42  # Spark's, so that both sides hash alike
 
 # How the index treats a term, by the number of examples that hold it. Results do not depend on it.
 COMMON = 0.12  # from this share on: a full row of weights
 RARE = 200  # up to this number: always read
 MANY = 20  # one example in so many is compared one by one; of more, whole lists are added up
-BLOCKS = 512  # groups of examples for which the largest weight of every other term is kept
+BLOCKS = 256  # groups of examples for which the largest weight of every other term is kept
 
 
 def word_terms(word: str) -> list[str]:
@@ -66,31 +68,41 @@ class Vocabulary:
         """``hashes`` of the terms, ascending; a term's place is its number."""
         self.hashes = hashes
 
-    def _look_up(self, words: set[str]) -> dict[str, list[int]]:
-        """The numbers of the known terms of each word."""
-        terms = [word_terms(w) for w in words]
-        hashes = np.fromiter((xxhash.xxh64_intdigest(t, HASH_SEED) for t in chain.from_iterable(terms)), np.uint64).view(np.int64)
-        at = np.searchsorted(self.hashes, hashes)
-        at[at == len(self.hashes)] = 0
-        numbers = np.where(self.hashes[at] == hashes, at, -1).tolist() if len(self.hashes) else [-1] * len(hashes)
-        found, upto = {}, 0
-        for word, own in zip(words, terms):
-            found[word] = [n for n in numbers[upto:upto + len(own)] if n >= 0]
-            upto += len(own)
-        return found
+    def _numbers(self, terms: Collection[str]) -> np.ndarray:
+        """The number of each term, -1 for an unknown one."""
+        hashes = np.fromiter((xxhash.xxh64_intdigest(t, HASH_SEED) for t in terms), np.uint64, len(terms)).view(np.int64)
+        if not len(self.hashes):
+            return np.full(len(terms), -1, np.int32)
+        at = np.minimum(np.searchsorted(self.hashes, hashes), len(self.hashes) - 1)
+        return np.where(self.hashes[at] == hashes, at, -1).astype(np.int32)
+
+    def _look_up(self, words: list[str]) -> np.ndarray:
+        """The numbers of each word's terms, one row per word. Words that begin alike share the work on their beginnings."""
+        longest = [w[:STEMS[-1]] for w in words]
+        heads = dict.fromkeys(longest)
+        table = np.full((len(heads), len(STEMS)), -1, np.int32)
+        for i, k in enumerate(STEMS):
+            stems = {h[:k] for h in heads if len(h) >= k}
+            known = dict(zip(stems, self._numbers([s + "*" for s in stems]).tolist()))
+            table[:, i] = [known.get(h[:k], -1) for h in heads]
+        row = dict(zip(heads, range(len(heads))))
+        return np.column_stack((self._numbers(words), table[[row[h] for h in longest]]))
 
     def read(self, texts: Iterable[str | None]) -> list[tuple[np.ndarray, np.ndarray]]:
         """For each text the numbers of its known terms, ascending, and how often each occurs."""
-        counted = [count_words(t) for t in texts]
-        numbers, out = self._look_up(set().union(*counted)), []
-        for words in counted:
-            found = [numbers[w] for w in words]
-            terms = np.fromiter(chain.from_iterable(found), np.int32)
-            counts = np.repeat(np.fromiter(words.values(), np.int64, len(words)), list(map(len, found)))
-            order = np.argsort(terms)
+        counted, out = [count_words(t) for t in texts], []
+        words = list(set().union(*counted))
+        if not words:
+            return [(np.zeros(0, np.int32), np.zeros(0, np.uint8)) for _ in counted]
+        numbers, row = self._look_up(words), dict(zip(words, range(len(words))))
+        for own in counted:
+            terms = numbers[np.fromiter(map(row.__getitem__, own), np.int64, len(own))].ravel()
+            counts = np.repeat(np.fromiter(own.values(), np.int64, len(own)), numbers.shape[1])
+            known = np.flatnonzero(terms >= 0)
+            order = known[np.argsort(terms[known])]
             terms = terms[order]
             first = np.flatnonzero(np.diff(terms, prepend=-1))  # words that begin alike share terms
-            counts = np.add.reduceat(counts[order], first) if len(first) else counts
+            counts = np.add.reduceat(counts[order], first) if len(first) else counts[:0]
             out.append((terms[first], np.minimum(counts, MAX_COUNT).astype(np.uint8)))
         return out
 
@@ -193,7 +205,7 @@ class TermIndex:
             least = np.partition(first, -k)[-k] if k < len(first) else 0
             left = np.flatnonzero(bound >= max(least - 1e-5, 1e-6))
             if len(left) * MANY <= self.size or not len(terms):
-                return left, cosines[left] + self._add_own(left, by_number)
+                return self._compare(left[np.argsort(-bound[left])], bound, cosines, by_number, k)
             share = np.cumsum(weights * self.use[numbers] * self.lengths[terms])
             upto = int(np.searchsorted(share, share[-1] / 2)) + 1
             cosines = cosines + self._add_lists(terms[:upto], weights[:upto])
@@ -201,6 +213,18 @@ class TermIndex:
             terms, weights, numbers = terms[upto:], weights[upto:], numbers[upto:]
 
 
+    def _compare(self, left: np.ndarray, bound: np.ndarray, cosines: np.ndarray, by_number: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+        """The first examples of ``left``, which is ordered by ``bound``, up to where no other can be among the k nearest."""
+        found, upto, step = np.zeros(0, np.float32), 0, 4 * k
+        while upto < len(left):
+            some = left[upto:upto + step]
+            found = np.append(found, cosines[some] + self._add_own(some, by_number))
+            upto, step = upto + len(some), 2 * step
+            if upto < len(left) and k <= len(found) and bound[left[upto]] < np.partition(found, -k)[-k] - 1e-5:
+                break
+        return left[:upto], found
+
+
 def pack(terms: np.ndarray, counts: np.ndarray) -> bytes:
     """A text's ascending term numbers and counts in few bytes."""
     return zlib.compress(np.diff(terms, prepend=0).astype(np.int32).tobytes() + counts.tobytes(), 1)
@@ -294,14 +318,15 @@ def score_toxicity(docs: DataFrame, examples: Examples) -> DataFrame:
     """
     index = docs.sparkSession.sparkContext.broadcast(examples)
 
-    def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         vocabulary = Vocabulary(index.value.terms)
-        for batch in in_slices(batches):
-            found = list(index.value.score(vocabulary.read(batch["text"])))
-            yield pd.DataFrame({"doc_id": batch["doc_id"], "score": [s for s, _, _ in found],
-                                "terms": [t for _, t, _ in found], "neighbours": [n for _, _, n in found]})
+        # Only a few texts at a time leave their Arrow batch, which can hold very many.
+        for rows in chain.from_iterable((b.slice(at, SLICE) for at in range(0, b.num_rows, SLICE)) for b in batches):
+            scores, terms, neighbours = zip(*index.value.score(vocabulary.read(rows["text"].to_pylist())))
+            yield pa.RecordBatch.from_arrays([rows["doc_id"].cast(pa.int64()), pa.array(scores, pa.float64()), pa.array(terms, pa.list_(pa.string())),
+                                              pa.array(neighbours, pa.list_(pa.int64()))], ["doc_id", "score", "terms", "neighbours"])
 
-    scored = docs.select("doc_id", "text").mapInPandas(score, "doc_id long, score double, terms array<string>, neighbours array<long>")
+    scored = docs.select("doc_id", "text").mapInArrow(score, "doc_id long, score double, terms array<string>, neighbours array<long>")
     return scored.select("doc_id", "score", (F.col("score") >= TOXIC_SCORE).cast("int").alias("predicted"), "terms", "neighbours")
 
 
