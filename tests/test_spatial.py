@@ -1,6 +1,9 @@
 import math
 
+import numpy as np
+
 from homestat.functions import COASTAL_ANCHORS
+from homestat.operators import clusters
 from homestat.operators.spatial import (LABEL, add_distance_to_coast, add_micro_neighborhoods, area_monthly_price,
                                         attach_momentum, price_momentum)
 
@@ -79,3 +82,25 @@ def test_kmeans_laws_on_scattered_points(spark):
         for lat, lon in pts:
             own = (lat - centres[label][0]) ** 2 + (lon - centres[label][1]) ** 2
             assert all(own <= (lat - c[0]) ** 2 + (lon - c[1]) ** 2 + 1e-9 for c in centres.values())
+
+
+def test_few_passes_settle_many_steps_of_every_start(spark, monkeypatch):
+    rows = [(float(lat), float(lon), float(i % 3 + 1)) for i, (lat, lon) in enumerate(np.random.default_rng(5).normal([37, -120], 1, (4000, 2)))]
+    passes, go_on = [], clusters._pass
+    monkeypatch.setattr(clusters, "BORDER_POINTS", 1000)
+    monkeypatch.setattr(clusters, "_begin", lambda *_: {i: clusters.Start(np.array([r[:2] for r in rows[i * 20:i * 20 + 20]]), np.ones(20)) for i in (0, 1)})
+    monkeypatch.setattr(clusters, "_pass", lambda *given: passes.append(go_on(*given)) or passes[-1])
+    points = spark.createDataFrame(rows, "Latitude double, Longitude double, weight double")
+    centres = clusters.settled_centres(points, 20, [0, 1], 1000, 1e-9)
+    place, weight = np.array(rows)[:, :2], np.array(rows)[:, 2]
+
+    fits = []  # plain k-means over all points
+    for start in (0, 20):
+        plain, before, steps = place[start:start + 20], None, 0
+        while before is None or np.abs(plain - before).max() > 1e-9:
+            squares = ((place[:, None] - plain) ** 2).sum(axis=2)
+            label, before, steps = squares.argmin(axis=1), plain, steps + 1
+            plain = np.array([np.average(place[label == i], axis=0, weights=weight[label == i]) for i in range(20)])
+        fits.append(((weight * squares.min(axis=1)).sum(), steps, plain[np.lexsort((plain[:, 1], plain[:, 0]))]))
+    assert np.allclose(centres, min(fits, key=lambda fit: fit[0])[2], atol=1e-7)
+    assert len(passes) < max(steps for _, steps, _ in fits) / 2
