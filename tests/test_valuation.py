@@ -26,6 +26,20 @@ def test_the_row_exported_last_stands_for_a_sale(spark):
     assert row.comparable_keys == ["b", "a", "e"] and math.isclose(row.comparable_price_per_sqft, 1000 / 3) and row.estimated_price is None
 
 
+def test_only_homes_with_few_sales_close_by_are_searched_widely(spark, monkeypatch):
+    day, sold = dt.date(2025, 6, 1), dt.date(2025, 1, 5)
+    homes = spark.createDataFrame([("city", day, 37.0, -120.0, 2.0), ("country", day, 37.05, -120.0, 2.0)],
+                                  "ListingKey string, ListingContractDate date, Latitude double, Longitude double, LivingArea double")
+    sales = [(f"s{i}", "2025-01", sold, 37.0 + i * 1e-5, -120.0, 100.0) for i in range(1, 9)]
+    sales.append(("s1", "2025-02", sold, 37.04, -120.0, 500.0))  # a later export puts this sale farther off
+    asked, search = [], comparables._nearest_within
+    monkeypatch.setattr(comparables, "_nearest_within", lambda homes, *rest: asked.append(homes) or search(homes, *rest))
+    rows = {r.ListingKey: r for r in comparables.price_by_comparables(homes, spark.createDataFrame(sales, SALE)).collect()}
+    assert rows["city"].comparable_keys == ["s2", "s3", "s4", "s5", "s6"] and rows["city"].estimated_price == 200
+    assert rows["country"].comparable_keys == ["s1", "s8", "s7", "s6", "s5"] and rows["country"].estimated_price == 360
+    assert [r.ListingKey for r in asked[-1].collect()] == ["country"]
+
+
 def test_price_model_is_kept_and_beats_the_plain_guess(spark, data_dir, scratch):
     sales = stages.engineer_sales(spark, os.path.join(data_dir, "sf0.01")).dropna(subset=["ClosePrice", "CloseDate"]).cache()
     start = dt.date(2026, 1, 1)
