@@ -67,11 +67,22 @@ def _exists(spark: SparkSession, path: str) -> bool:
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
 
 
+def _written_counts(spark: SparkSession, path: str, batch_id: int) -> DataFrame:
+    """Records that a batch has written per page version, read from two columns of its files."""
+    files = f"{path}/{S.EXTRACT_MONTH}=*/batch_id={batch_id}"
+    pattern = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(files)
+    version = "page_id long, fetched_at timestamp"
+    wrote = len(pattern.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(pattern) or [])
+    written = spark.read.schema(version).parquet(files) if wrote else literal_table(spark, [], version)
+    return written.groupBy("page_id", "fetched_at").agg(F.count(F.lit(1)).alias("kept_records"))
+
+
 def process_batch(batch: DataFrame, batch_id: int, out_dir: str) -> None:
     """Export one micro-batch of stored pages; safe to run again for the same ``batch_id``.
 
     Page bodies are parsed once per batch; the parsed pages (without their
-    bodies) are kept for the few writes the batch makes.
+    bodies) are kept for the few writes the batch makes. Records are made
+    once, while they are written, and counted from their files.
     """
     parsed = feed.parse_pages(feed.latest_fetches(batch)).drop("body").persist()
     try:
@@ -80,8 +91,9 @@ def process_batch(batch: DataFrame, batch_id: int, out_dir: str) -> None:
             recs = feed.conform(feed.page_records(parsed.where(F.col("query_kind") == F.lit(kind))),
                                 exports.LAYOUTS[kind], keep=["page_id", "fetched_at", S.EXTRACT_MONTH])
             kept = recs.where(exports.month_window_predicate(kind)).withColumn("batch_id", F.lit(batch_id))
-            _overwrite(kept, f"{out_dir}/{kind}/records", [S.EXTRACT_MONTH, "batch_id"])
-            kept_counts.append(kept.groupBy("page_id", "fetched_at").agg(F.count(F.lit(1)).alias("kept_records")))
+            # Rows of a month come together first, or every task would write a file for every month.
+            _overwrite(kept.hint("rebalance", S.EXTRACT_MONTH), f"{out_dir}/{kind}/records", [S.EXTRACT_MONTH, "batch_id"])
+            kept_counts.append(_written_counts(batch.sparkSession, f"{out_dir}/{kind}/records", batch_id))
         counts = kept_counts[0].unionByName(kept_counts[1])
         ledger = (parsed.select("page_id", "fetched_at", "page_no", "http_status", "reason", "query_kind",
                                 S.EXTRACT_MONTH)

@@ -124,3 +124,14 @@ def test_exports_keep_control_characters(spark, scratch):
     exports.export_month(spark, pages, "sold", "2026-02", f"{scratch}/sold")
     row = exports.read_export(spark, f"{scratch}/sold", "sold").first()
     assert (row.City, row.SubdivisionName, row.BuilderName, row.Levels) == ("\u0001", "\u0001x", "", None)
+
+
+def test_a_stream_batch_writes_one_file_for_a_small_month(spark, scratch):
+    body = '{"value": [{"ListingKey": "k", "ListingContractDate": "2026-02-03"}]}'  # made up for this test
+    pages = spark.range(1, 9, numPartitions=8).selectExpr(
+        "id AS page_id", "'listing' AS query_kind", "'2026-02' AS extract_month", "CAST(id AS INT) AS page_no",
+        "TIMESTAMP '2026-03-01 00:00:00' AS fetched_at", "200 AS http_status", f"'{body}' AS body")
+    feed_stream.process_batch(pages, 0, f"{scratch}/out")
+    written = spark.read.parquet(f"{scratch}/out/listing/records")
+    assert written.count() == 8 and len(written.inputFiles()) == 1
+    assert [tuple(r) for r in feed_stream.counts_view(spark, f"{scratch}/out").collect()] == [("listing", "2026-02", 8, 8)]
