@@ -1,6 +1,7 @@
 import math
 
 import numpy as np
+from pyspark import TaskContext
 
 from homestat.functions import COASTAL_ANCHORS
 from homestat.operators import clusters
@@ -104,3 +105,14 @@ def test_few_passes_settle_many_steps_of_every_start(spark, monkeypatch):
         fits.append(((weight * squares.min(axis=1)).sum(), steps, plain[np.lexsort((plain[:, 1], plain[:, 0]))]))
     assert np.allclose(centres, min(fits, key=lambda fit: fit[0])[2], atol=1e-7)
     assert len(passes) < max(steps for _, steps, _ in fits) / 2
+
+
+def test_every_start_goes_on_in_a_task_of_its_own(spark):
+    def where(rows):
+        number = int(rows["start"].iloc[0])
+        return clusters._rows(number, clusters.Start(np.array([[float(TaskContext.get().partitionId()), float(len(rows))]]), np.ones(1)))
+
+    rows = spark.range(0, 60, 1, 3).selectExpr("CAST(id % 6 AS int) AS start", "id")
+    found = clusters._each_start(rows, 6, where)
+    assert sorted(found) == list(range(6))
+    assert len({start.centres[0, 0] for start in found.values()}) == 6 and all(start.centres[0, 1] == 10 for start in found.values())
