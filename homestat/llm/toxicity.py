@@ -17,7 +17,7 @@ import re
 import zlib
 from collections import Counter
 from collections.abc import Collection, Iterable, Iterator
-from itertools import chain
+from itertools import chain, repeat
 from typing import NamedTuple
 
 import numpy as np
@@ -40,10 +40,11 @@ _WORD = re.compile(r"[^\W\d_]+")
 MAX_COUNT = 255  # more occurrences of a term in one text count as this many
 _BY_COUNT = np.concatenate(([0], 1 + np.log(np.arange(1, MAX_COUNT + 1)))).astype(np.float32)
 SLICE = 128  # texts scored at a time
+KEPT_WORDS = 60_000  # words whose terms a task remembers from one slice to the next
 HASH_SEED = 42  # Spark's, so that both sides hash alike
 
 # How the index treats a term, by the number of examples that hold it. Results do not depend on it.
-COMMON = 0.12  # from this share on: a full row of weights
+COMMON = 0.15  # from this share on: a full row of weights
 RARE = 200  # up to this number: always read
 MANY = 20  # one example in so many is compared one by one; of more, whole lists are added up
 BLOCKS = 256  # groups of examples for which the largest weight of every other term is kept
@@ -67,10 +68,13 @@ class Vocabulary:
     def __init__(self, hashes: np.ndarray):
         """``hashes`` of the terms, ascending; a term's place is its number."""
         self.hashes = hashes
+        # The first words seen are not looked up again: their rows in a table of their terms' numbers.
+        self.row: dict[str, int] = {}
+        self.table = np.zeros((0, 1 + len(STEMS)), np.int32)
 
     def _numbers(self, terms: Collection[str]) -> np.ndarray:
         """The number of each term, -1 for an unknown one."""
-        hashes = np.fromiter((xxhash.xxh64_intdigest(t, HASH_SEED) for t in terms), np.uint64, len(terms)).view(np.int64)
+        hashes = np.fromiter(map(xxhash.xxh64_intdigest, terms, repeat(HASH_SEED)), np.uint64, len(terms)).view(np.int64)
         if not len(self.hashes):
             return np.full(len(terms), -1, np.int32)
         at = np.minimum(np.searchsorted(self.hashes, hashes), len(self.hashes) - 1)
@@ -90,26 +94,38 @@ class Vocabulary:
 
     def read(self, texts: Iterable[str | None]) -> list[tuple[np.ndarray, np.ndarray]]:
         """For each text the numbers of its known terms, ascending, and how often each occurs."""
-        counted, out = [count_words(t) for t in texts], []
-        words = list(set().union(*counted))
-        if not words:
-            return [(np.zeros(0, np.int32), np.zeros(0, np.uint8)) for _ in counted]
-        numbers, row = self._look_up(words), dict(zip(words, range(len(words))))
-        for own in counted:
-            terms = numbers[np.fromiter(map(row.__getitem__, own), np.int64, len(own))].ravel()
-            counts = np.repeat(np.fromiter(own.values(), np.int64, len(own)), numbers.shape[1])
-            known = np.flatnonzero(terms >= 0)
-            order = known[np.argsort(terms[known])]
-            terms = terms[order]
-            first = np.flatnonzero(np.diff(terms, prepend=-1))  # words that begin alike share terms
-            counts = np.add.reduceat(counts[order], first) if len(first) else counts[:0]
-            out.append((terms[first], np.minimum(counts, MAX_COUNT).astype(np.uint8)))
-        return out
+        counted = [count_words(t) for t in texts]
+        new = list(set().union(*counted).difference(self.row))
+        self.row.update(zip(new, range(len(self.row), len(self.row) + len(new))))
+        numbers = np.concatenate((self.table, self._look_up(new)))
+        sizes = [len(own) for own in counted]
+        rows = np.fromiter(map(self.row.__getitem__, chain.from_iterable(counted)), np.int64, sum(sizes))
+        counts = np.minimum(np.fromiter(chain.from_iterable(own.values() for own in counted), np.int64, len(rows)), MAX_COUNT)
+        if len(self.row) <= KEPT_WORDS:
+            self.table = numbers
+        else:
+            for _ in new:
+                self.row.popitem()
+        # Text, term and count in one number each: sorting brings together words that begin alike and so share terms.
+        text, terms = np.repeat(np.arange(len(counted)), sizes), numbers[rows]
+        found = np.sort(((text[:, None] << 40) + (terms.astype(np.int64) << 8) + counts[:, None])[terms >= 0])
+        first = np.flatnonzero(np.diff(found >> 8, prepend=-1))
+        counts = np.add.reduceat(found & 255, first) if len(first) else found
+        terms, counts = (found[first] >> 8).astype(np.uint32).view(np.int32), np.minimum(counts, MAX_COUNT).astype(np.uint8)
+        ends = np.searchsorted(found[first], np.arange(len(counted) + 1) << 40).tolist()
+        return [(terms[i:j], counts[i:j]) for i, j in zip(ends, ends[1:])]
 
 
 def _ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """All places in the ranges that begin at ``starts``, one range after the other."""
-    return np.arange(lengths.sum()) + np.repeat(starts - np.cumsum(lengths) + lengths, lengths)
+    at = np.repeat(starts - np.cumsum(lengths) + lengths, lengths)
+    at += np.arange(len(at))
+    return at
+
+
+def _slices(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """The values in the same ranges as one array; quicker than by place if the ranges are few and long."""
+    return np.concatenate([values[:0], *[values[a:b] for a, b in zip(starts.tolist(), ends.tolist())]])
 
 
 class TermIndex:
@@ -161,13 +177,16 @@ class TermIndex:
         """What ``terms`` add to the cosine of every example, read from the lists of their holders."""
         n = self.lengths[terms]
         at = _ranges(self.starts[terms], n)
-        return np.bincount(self.holders[at], _BY_COUNT[self.counts[at]] * np.repeat(weights, n), self.size).astype(np.float32) * self.scale
+        products = _BY_COUNT.take(self.counts.take(at))
+        products *= np.repeat(weights, n)
+        return np.bincount(self.holders.take(at), products, self.size).astype(np.float32) * self.scale
 
     def _add_own(self, examples: np.ndarray, weights: np.ndarray) -> np.ndarray:
         """What the middle terms, with ``weights`` by number, add to the cosines of some ``examples``."""
-        n = self.own[examples + 1] - self.own[examples]
-        at = _ranges(self.own[examples], n)
-        products = np.append(weights[self.own_terms[at]] * _BY_COUNT[self.own_counts[at]], np.float32(0))
+        starts, ends = self.own[examples], self.own[examples + 1]
+        n = ends - starts
+        products = weights.take(_slices(self.own_terms, starts, ends)) * _BY_COUNT.take(_slices(self.own_counts, starts, ends))
+        products = np.append(products, np.float32(0))
         return np.where(n > 0, np.add.reduceat(products, np.cumsum(n) - n), 0) * self.scale[examples]
 
     def nearest(self, texts: list[tuple[np.ndarray, np.ndarray]], k: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -205,24 +224,23 @@ class TermIndex:
             least = np.partition(first, -k)[-k] if k < len(first) else 0
             left = np.flatnonzero(bound >= max(least - 1e-5, 1e-6))
             if len(left) * MANY <= self.size or not len(terms):
-                return self._compare(left[np.argsort(-bound[left])], bound, cosines, by_number, k)
+                rest = np.setdiff1d(left, some, assume_unique=True)
+                return self._compare(some, first, rest[np.argsort(-bound[rest])], bound, cosines, by_number, k)
             share = np.cumsum(weights * self.use[numbers] * self.lengths[terms])
             upto = int(np.searchsorted(share, share[-1] / 2)) + 1
             cosines = cosines + self._add_lists(terms[:upto], weights[:upto])
             by_number[numbers[:upto]] = 0
             terms, weights, numbers = terms[upto:], weights[upto:], numbers[upto:]
 
-
-    def _compare(self, left: np.ndarray, bound: np.ndarray, cosines: np.ndarray, by_number: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-        """The first examples of ``left``, which is ordered by ``bound``, up to where no other can be among the k nearest."""
-        found, upto, step = np.zeros(0, np.float32), 0, 4 * k
-        while upto < len(left):
+    def _compare(self, first: np.ndarray, found: np.ndarray, left: np.ndarray, bound: np.ndarray, cosines: np.ndarray, by_number: np.ndarray,
+                 k: int) -> tuple[np.ndarray, np.ndarray]:
+        """The ``first`` examples, whose cosines are ``found``, and those of ``left``, ordered by ``bound``, up to where no other can be among the k nearest."""
+        upto, step = 0, 2 * k
+        while upto < len(left) and (len(found) < k or bound[left[upto]] >= np.partition(found, -k)[-k] - 1e-5):
             some = left[upto:upto + step]
             found = np.append(found, cosines[some] + self._add_own(some, by_number))
             upto, step = upto + len(some), 2 * step
-            if upto < len(left) and k <= len(found) and bound[left[upto]] < np.partition(found, -k)[-k] - 1e-5:
-                break
-        return left[:upto], found
+        return np.append(first, left[:upto]), found
 
 
 def pack(terms: np.ndarray, counts: np.ndarray) -> bytes:

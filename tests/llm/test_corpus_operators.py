@@ -164,6 +164,25 @@ def test_patience_diff_pairs_equal_lines_in_order():
         assert all(p < q and s < t for (p, s), (q, t) in zip(pairs, pairs[1:]))
 
 
+def test_words_seen_before_are_not_looked_up_again(monkeypatch):
+    monkeypatch.setattr(toxicity, "KEPT_WORDS", 40)
+    texts = [prose(i, 30) + " " + WORDS[i] * 2 for i in range(12)] + [None, "", "unknown", " ".join(["Baker"] * 300)]
+    terms = sorted({t for word in WORDS for t in toxicity.word_terms(word)})
+    hashes = np.sort(np.array([toxicity.xxhash.xxh64_intdigest(t, toxicity.HASH_SEED) for t in terms], np.uint64).view(np.int64))
+    vocabulary, asked = toxicity.Vocabulary(hashes), []
+    look_up = vocabulary._look_up
+    monkeypatch.setattr(vocabulary, "_look_up", lambda words: asked.append(set(words)) or look_up(words))
+    got = [found for at in range(0, len(texts), 2) for found in vocabulary.read(texts[at:at + 2])]
+    assert not asked[0] & set().union(*asked[1:])
+    for text, (numbers, counts) in zip(texts, got):
+        expected = toxicity.Counter()
+        for word, n in toxicity.count_words(text).items():
+            for t in toxicity.word_terms(word):
+                at = np.flatnonzero(hashes == np.uint64(toxicity.xxhash.xxh64_intdigest(t, toxicity.HASH_SEED)).view(np.int64))
+                expected.update({int(i): n for i in at})
+        assert list(zip(numbers.tolist(), counts.tolist())) == [(i, min(n, 255)) for i, n in sorted(expected.items())]
+
+
 def test_toxicity_holds_on_unseen_texts(spark):
     # "grumbag" and "snivelor" are made-up insults.
     texts = [(i, prose(i, 40) + (f" {['grumbag', 'snivelor'][i % 2]} " if i % 5 == 0 else " ") + prose(i + 900, 10)) for i in range(300)]
