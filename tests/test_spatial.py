@@ -116,3 +116,38 @@ def test_every_start_goes_on_in_a_task_of_its_own(spark):
     found = clusters._each_start(rows, 6, where)
     assert sorted(found) == list(range(6))
     assert len({start.centres[0, 0] for start in found.values()}) == 6 and all(start.centres[0, 1] == 10 for start in found.values())
+
+
+def test_scattered_points_find_their_centres_around_the_last_one():
+    draw = np.random.default_rng(3)
+    centres = np.concatenate([draw.normal([34, -118], 0.1, (150, 2)), draw.uniform([32, -124], [42, -115], (50, 2))])
+    points = np.concatenate([draw.normal([34, -118], 0.2, (2000, 2)), draw.uniform([32, -124], [42, -115], (1000, 2))])
+    before = clusters.nearest_centres(points, centres + draw.normal(0, 0.02, centres.shape))[0]
+    before[:50] = draw.integers(0, 200, 50)  # some come from far away
+    between = ((centres[:, None] - centres) ** 2).sum(axis=2)
+    label, reach, gap = clusters._nearest_again(points, before, centres, between)
+    distance = np.sqrt(((points[:, None] - centres) ** 2).sum(axis=2))
+    nearest = np.sort(distance, axis=1)
+    assert (label == distance.argmin(axis=1)).all()
+    assert np.allclose(reach, nearest[:, 0]) and np.allclose(gap, nearest[:, 1] - nearest[:, 0])
+
+
+def test_points_travel_to_their_start_as_few_rows(spark, monkeypatch):
+    sizes, each_start = [], clusters._each_start
+    monkeypatch.setattr(clusters, "_each_start", lambda rows, *given: sizes.append(rows.count()) or each_start(rows, *given))
+    place = np.random.default_rng(5).normal([37, -120], 1, (3000, 2)).tolist()
+    points = spark.createDataFrame([(*p, 1.0) for p in place], "Latitude double, Longitude double, weight double")
+    assert len(clusters.settled_centres(points, 20, [0, 1], 1000, 1e-9)) == 20
+    parts = spark.sparkContext.defaultParallelism
+    assert max(sizes) <= 2 * 2 * parts  # for each start single points and sums from every part
+
+
+def test_starts_settle_on_few_points_before_many(monkeypatch):
+    sizes, go_on = [], clusters._go_on
+    monkeypatch.setattr(clusters, "_go_on", lambda points, *given: sizes.append(len(points)) or go_on(points, *given))
+    monkeypatch.setattr(clusters, "COARSE_TILES", (500,))
+    points = np.random.default_rng(5).normal([37, -120], 1, (4000, 2))
+    centres = clusters._settle(points, np.ones(4000), 20, 1, 1000, 1e-9)
+    assert sizes == [500, 4000]
+    label = clusters.nearest_centres(points, centres)[0]
+    assert np.allclose(centres, [points[label == i].mean(axis=0) for i in range(20)], atol=1e-6)
