@@ -71,6 +71,9 @@ class Vocabulary:
         # The first words seen are not looked up again: their rows in a table of their terms' numbers.
         self.row: dict[str, int] = {}
         self.table = np.zeros((0, 1 + len(STEMS)), np.int32)
+        # The same for the longest beginnings of words, which new words often share with earlier ones.
+        self.head: dict[str, int] = {}
+        self.beginnings = np.zeros((0, len(STEMS)), np.int32)
 
     def _numbers(self, terms: Collection[str]) -> np.ndarray:
         """The number of each term, -1 for an unknown one."""
@@ -83,14 +86,21 @@ class Vocabulary:
     def _look_up(self, words: list[str]) -> np.ndarray:
         """The numbers of each word's terms, one row per word. Words that begin alike share the work on their beginnings."""
         longest = [w[:STEMS[-1]] for w in words]
-        heads = dict.fromkeys(longest)
+        heads = list(set(longest).difference(self.head))
         table = np.full((len(heads), len(STEMS)), -1, np.int32)
         for i, k in enumerate(STEMS):
             stems = {h[:k] for h in heads if len(h) >= k}
             known = dict(zip(stems, self._numbers([s + "*" for s in stems]).tolist()))
             table[:, i] = [known.get(h[:k], -1) for h in heads]
-        row = dict(zip(heads, range(len(heads))))
-        return np.column_stack((self._numbers(words), table[[row[h] for h in longest]]))
+        self.head.update(zip(heads, range(len(self.head), len(self.head) + len(heads))))
+        table = np.concatenate((self.beginnings, table))
+        found = table[np.fromiter(map(self.head.__getitem__, longest), np.int64, len(longest))]
+        if len(self.head) <= KEPT_WORDS:
+            self.beginnings = table
+        else:
+            for _ in heads:
+                self.head.popitem()
+        return np.column_stack((self._numbers(words), found))
 
     def read(self, texts: Iterable[str | None]) -> list[tuple[np.ndarray, np.ndarray]]:
         """For each text the numbers of its known terms, ascending, and how often each occurs."""
@@ -149,7 +159,7 @@ class TermIndex:
         self.rows = np.zeros((len(common), self.size), np.float32)
         self.largest = np.zeros((len(middle), BLOCKS), np.float32)
         self.edges = np.arange(BLOCKS + 1) * self.size // BLOCKS
-        block = np.repeat(np.arange(BLOCKS), np.diff(self.edges))
+        self.sizes = np.diff(self.edges)
         self.scale = np.zeros(self.size, np.float32)  # makes an example's vector one of length 1
         # Terms without a row: the examples that hold them by term, and the middle terms by example.
         self.lengths = np.where(self.row < 0, held, 0)
@@ -158,19 +168,23 @@ class TermIndex:
         self.own_terms, self.own_counts = np.zeros(held[middle].sum(), np.min_scalar_type(len(middle))), np.zeros(held[middle].sum(), np.uint8)
         self.own = np.zeros(self.size + 1, np.int64)
         free = self.starts.copy()
-        for i, k in enumerate(self.place):
-            terms, counts = unpack(texts[k])
-            values = _BY_COUNT[counts]
-            self.scale[i] = 1 / (np.linalg.norm(values * self.weights[terms]) or 1)
-            full = self.row[terms] >= 0
-            self.rows[self.row[terms[full]], i] = values[full] * self.weights[terms[full]] * self.scale[i]
-            at = free[terms[~full]]
-            self.holders[at], self.counts[at] = i, counts[~full]
-            free[terms[~full]] += 1
-            mine = self.number[terms] >= 0
-            number, upto = self.number[terms[mine]], self.own[i] + mine.sum()
-            self.own_terms[self.own[i]:upto], self.own_counts[self.own[i]:upto], self.own[i + 1] = number, counts[mine], upto
-            self.largest[number, block[i]] = np.maximum(self.largest[number, block[i]], values[mine] * self.scale[i])
+        for block, (start, end) in enumerate(zip(self.edges[:-1].tolist(), self.edges[1:].tolist())):
+            # A block's weights are gathered close together first: in the large tables each would be far from the next.
+            rows, largest = np.zeros((end - start, len(common)), np.float32), np.zeros(len(middle), np.float32)
+            for i in range(start, end):
+                terms, counts = unpack(texts[self.place[i]])
+                values, row, number = _BY_COUNT.take(counts), self.row.take(terms), self.number.take(terms)
+                weighted = values * self.weights.take(terms)
+                self.scale[i] = 1 / (np.linalg.norm(weighted) or 1)
+                full, rest, mine = np.flatnonzero(row >= 0), np.flatnonzero(row < 0), np.flatnonzero(number >= 0)
+                rows[i - start, row.take(full)] = weighted.take(full) * self.scale[i]
+                listed = terms.take(rest)
+                at = free.take(listed)
+                self.holders[at], self.counts[at], free[listed] = i, counts.take(rest), at + 1
+                number, upto = number.take(mine), self.own[i] + len(mine)
+                self.own_terms[self.own[i]:upto], self.own_counts[self.own[i]:upto], self.own[i + 1] = number, counts.take(mine), upto
+                largest[number] = np.maximum(largest.take(number), values.take(mine) * self.scale[i])
+            self.rows[:, start:end], self.largest[:, block] = rows.T, largest
         self.use = self.largest.mean(axis=1) / np.maximum(held[middle], 1)  # how much a list tells for its length
 
     def _add_lists(self, terms: np.ndarray, weights: np.ndarray) -> np.ndarray:
@@ -216,7 +230,7 @@ class TermIndex:
         by_number = np.zeros(len(self.largest), np.float32)
         by_number[numbers] = weights
         while True:
-            bound = cosines + np.repeat(weights @ self.largest[numbers], np.diff(self.edges)) + np.float32(1e-5)
+            bound = cosines + np.repeat(weights @ self.largest.take(numbers, axis=0) + np.float32(1e-5), self.sizes)
             # The most promising examples show what the k-th best cosine is at least.
             if 2 * k < self.size:
                 some = np.argpartition(bound, -2 * k)[-2 * k:]
@@ -295,10 +309,15 @@ def learn_examples(docs: DataFrame, labels: DataFrame, max_examples: int = MAX_E
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            by = {0: Counter(), 1: Counter()}
+            # Whole words under 0, beginnings under their length: only the different ones get their star.
+            found = {(toxic, k): Counter() for toxic in (0, 1) for k in (0, *STEMS)}
             for text, toxic in zip(batch["text"], batch["toxic"]):
-                by[int(toxic)].update({t for word in count_words(text) for t in word_terms(word)})
-            yield pd.DataFrame([(t, n, by[0][t]) for t, n in by[1].items()], columns=["term", "toxic", "clean"])
+                words = count_words(text).keys()
+                found[int(toxic), 0].update(words)
+                for k in STEMS:
+                    found[int(toxic), k].update({w[:k] for w in words if len(w) >= k})
+            by = {toxic: {t + "*" * (k > 0): n for k in (0, *STEMS) for t, n in found[toxic, k].items()} for toxic in (0, 1)}
+            yield pd.DataFrame([(t, n, by[0].get(t, 0)) for t, n in by[1].items()], columns=["term", "toxic", "clean"])
             yield pd.DataFrame([(t, 0, n) for t, n in by[0].items() if t not in by[1]], columns=["term", "toxic", "clean"])
 
     counts = sample.mapInPandas(count, "term string, toxic long, clean long").groupBy("term").agg(

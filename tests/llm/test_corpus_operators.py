@@ -183,6 +183,17 @@ def test_words_seen_before_are_not_looked_up_again(monkeypatch):
         assert list(zip(numbers.tolist(), counts.tolist())) == [(i, min(n, 255)) for i, n in sorted(expected.items())]
 
 
+def test_new_words_share_the_look_up_of_their_beginnings(monkeypatch):
+    hashes = np.sort(np.array([toxicity.xxhash.xxh64_intdigest(t, toxicity.HASH_SEED) for t in toxicity.word_terms("gardening")], np.uint64).view(np.int64))
+    vocabulary, asked = toxicity.Vocabulary(hashes), []
+    numbers = vocabulary._numbers
+    monkeypatch.setattr(vocabulary, "_numbers", lambda terms: asked.extend(terms) or numbers(terms))
+    (first, _), = vocabulary.read(["gardening"])
+    (second, _), = vocabulary.read(["gardener"])
+    assert len(first) == 4 and len(second) == 3 and set(second) < set(first)
+    assert asked.count("garden*") == 1 and "gardener" in asked
+
+
 def test_toxicity_holds_on_unseen_texts(spark):
     # "grumbag" and "snivelor" are made-up insults.
     texts = [(i, prose(i, 40) + (f" {['grumbag', 'snivelor'][i % 2]} " if i % 5 == 0 else " ") + prose(i + 900, 10)) for i in range(300)]
