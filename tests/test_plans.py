@@ -51,3 +51,9 @@ def test_clean_sales_reads_the_history_once(spark, data_dir, monkeypatch):
     monkeypatch.setattr(stages, "read_table", lambda s, root, name, real=stages.read_table: read.append(name) or real(s, root, name))
     mq.clean_sales(spark, _sf(data_dir))
     assert read.count("sold_records") == 1
+
+
+def test_clustered_sales_are_read_back_instead_of_worked_out_again(spark, data_dir):
+    for q in [mq.cluster_monthly_price, mq.cluster_price_momentum, mq.micro_neighborhoods]:
+        files = q(spark, _sf(data_dir)).inputFiles()
+        assert files and all("/located_sales/" in f for f in files), q.__name__
