@@ -7,6 +7,7 @@ from homestat.functions import COASTAL_ANCHORS
 from homestat.operators import clusters
 from homestat.operators.spatial import (LABEL, add_distance_to_coast, add_micro_neighborhoods, area_monthly_price,
                                         attach_momentum, price_momentum)
+from homestat.plans import stages
 
 
 def test_momentum_is_previous_observed_month(spark):
@@ -151,3 +152,11 @@ def test_starts_settle_on_few_points_before_many(monkeypatch):
     assert sizes == [500, 4000]
     label = clusters.nearest_centres(points, centres)[0]
     assert np.allclose(centres, [points[label == i].mean(axis=0) for i in range(20)], atol=1e-6)
+
+
+def test_spatial_features_store_only_what_clustering_reads(spark, data_dir, monkeypatch):
+    stored = []
+    monkeypatch.setattr(stages, "saved", lambda df, path, real=stages.saved: stored.append(df.columns) or real(df, path))
+    sales = stages.engineer_sales(spark, f"{data_dir}/sf0.001")
+    assert stages.spatial(sales, k=5, n_init=1).count() == sales.count()
+    assert stored == [["Latitude", "Longitude", "YrMo", "Price_Per_SqFt"]]
